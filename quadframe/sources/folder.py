@@ -43,6 +43,9 @@ ACCESS_PATHS = {
 # predicate and subject, the leading terms of most patterns.
 DEFAULT_ORDER = ["predicate", "subject"]
 
+# Size of the files that compaction and clustering aim for.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
 _WRITE_OPTIONS = {
     # Spark's committer writes _SUCCESS last; a version without it is ignored.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -144,15 +147,23 @@ class StoreFolder:
         return self.save(self.spark.createDataFrame([], STORED).select(*KEY))
 
     # -- maintenance --------------------------------------------------------
-    def compact(self, files: int = 1) -> int:
-        """Rewrite the current version into at most ``files`` files as a new
-        version; contents unchanged, older versions kept."""
+    def target_files(self, file_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Number of files of about ``file_bytes`` that hold the current version."""
+        cur = self.current()
+        size = 0 if cur is None else fs.total_bytes(self.spark, self._version_path(cur))
+        return max(1, -(-size // int(file_bytes)))
+
+    def compact(self, files: int | None = None) -> int:
+        """Rewrite the current version into at most ``files`` files (default:
+        files of about 256 MB) as a new version; contents unchanged, older
+        versions kept. Partitions are merged without a shuffle."""
+        files = files or self.target_files()
         stored = self.read_stored().coalesce(int(files)).sortWithinPartitions(*DEFAULT_ORDER)
         n = self._next()
         self._write(stored, self._version_path(n), "errorifexists")
         return n
 
-    def cluster(self, by: str, files: int) -> int:
+    def cluster(self, by: str, files: int | None = None) -> int:
         """Rewrite the current version clustered for one access path (one of
         ``ACCESS_PATHS``) as a new version.
 
@@ -165,6 +176,7 @@ class StoreFolder:
         """
         if by not in ACCESS_PATHS:
             raise ValueError(f"unknown access path {by!r}; use one of {sorted(ACCESS_PATHS)}")
+        files = files or self.target_files()
         lead = ACCESS_PATHS[by]
         order = lead + [c for c in KEY if c not in lead]
         stored = (self.read_stored().repartitionByRange(int(files), *[F.col(c) for c in order])

@@ -57,3 +57,15 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[x.strip("/") for x in parts]])
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (0 when it does not exist)."""
+    try:
+        fs, p = _fs(spark, path)
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+    except AttributeError:
+        total = 0
+        for root, _, files in os.walk(path):
+            total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
+        return total
