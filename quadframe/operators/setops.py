@@ -117,9 +117,12 @@ def contains_quad_frame(store: DataFrame, probe: DataFrame) -> DataFrame:
 
 def triples_to_quads(triples: DataFrame, context: str | Column | None = None,
                      graph_col: str = "graph") -> DataFrame:
-    """Stamp each triple with a context: the given one, else its graph column,
-    else the default context for unnamed graphs. Nothing is validated."""
-    if context is None:
+    """Stamp each triple with a context: the given one, else its graph column
+    (when it has one), else the default context for unnamed graphs. Nothing
+    is validated."""
+    if context is None and graph_col not in triples.columns:
+        ctx = F.lit(DEFAULT_CONTEXT)
+    elif context is None:
         ctx = F.coalesce(F.col(graph_col), F.lit(DEFAULT_CONTEXT))
     elif isinstance(context, str):
         ctx = F.lit(context)
