@@ -135,3 +135,56 @@ def test_save_compact_scan_and_remove_all(spark, loaded, tmp_folder):
     assert emptied.count() == 0
     folder.save(emptied.df)
     assert folder.open().count() == 0
+
+
+def _script_quads(i, context):
+    return [(1, context, f"ex:subj{i}", f"ex:pred{i}", f"ex:obj{i}"),
+            (2, context, f"ex:subj{i}", f"ex:pred{i}", f"{i}")]
+
+
+def _bind(shape, i):
+    terms = {"c": f"ex:ctx{i}", "s": f"ex:subj{i}", "p": f"ex:pred{i}", "o": f"ex:obj{i}", "l": f"{i}"}
+    return {k: terms[k] for k in shape}
+
+
+# (shape, index, quads left) for the removals of the lifecycle script.
+REMOVALS = [("s", 250, 498), ("p", 249, 496), ("o", 248, 495), ("l", 247, 494), ("cs", 246, 492),
+            ("cp", 245, 490), ("co", 244, 489), ("cl", 243, 488), ("csp", 242, 486), ("cso", 241, 485),
+            ("csl", 240, 484), ("cspo", 239, 483), ("cspl", 238, 482), ("sp", 237, 480),
+            ("so", 236, 479), ("sl", 235, 478), ("spo", 234, 477), ("spl", 233, 476),
+            ("po", 232, 475), ("pl", 231, 474), ("pl", 231, 474)]
+
+
+def test_lifecycle_script(spark, tmp_folder):
+    base = [q for i in range(1, 251) for q in _script_quads(i, f"ex:ctx{i}")]
+    store = QuadStore.empty(spark).add(quads(spark, base))
+    assert store.count() == 500
+    store = store.add(quads(spark, [base[399]]))
+    assert store.count() == 500
+    triples = "flavor INT, subject STRING, predicate STRING, object STRING"
+    for i in (251, 252):
+        g = spark.createDataFrame([q[:1] + q[2:] for q in _script_quads(i, None)], triples)
+        store = store.merge_graph(g)
+    assert store.count() == 504
+    store = store.remove(quads(spark, [_script_quads(252, DEFAULT_CONTEXT)[0]]))
+    store = store.remove(quads(spark, [_script_quads(254, DEFAULT_CONTEXT)[0]]))
+    assert store.count() == 503
+    store = store.remove_matching(c=DEFAULT_CONTEXT)
+    assert store.count() == 500
+    for shape, i, left in REMOVALS:
+        store = store.remove_matching(**_bind(shape, i))
+        assert store.count() == left, (shape, i)
+    assert store.contains(1, "ex:ctx200", "ex:subj200", "ex:pred200", "ex:obj200")
+    assert not store.contains(1, "ex:ctx201", "ex:subj200", "ex:pred200", "ex:obj200")
+    for shape in ["c", "s", "p", "o", "l", "cs", "cp", "co", "cl", "csp", "cso", "csl", "cspo", "cspl",
+                  "sp", "so", "sl", "spo", "spl", "po", "pl"]:
+        want = 1 if ("o" in shape or "l" in shape) else 2
+        assert store.select(**_bind(shape, 200)).count() == want, shape
+    assert store.select(p="ex:pred999").count() == 0
+    folder = StoreFolder(spark, tmp_folder + "/script")
+    folder.save(store.df)
+    folder.compact(files=1)
+    saved = folder.open()
+    assert saved.count() == 474
+    assert saved.match(**_bind("pl", 200)).count() == 1
+    assert saved.remove_matching().count() == 0
