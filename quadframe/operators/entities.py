@@ -79,6 +79,13 @@ def number_batches(entities: DataFrame, size: int = BATCH_SIZE, buckets: int | N
             .drop("_bucket", "_rn", "_offset"))
 
 
+def count_entities(entities: DataFrame) -> DataFrame:
+    """One row per partition key: ``partition_key`` and ``n``, its number of
+    entities. Only the partition key column is read, and each task counts its
+    own rows before the few per-key totals are shuffled."""
+    return entities.groupBy("partition_key").agg(F.count(F.lit(1)).alias("n"))
+
+
 def remove_matching(entities: DataFrame, pat: Pattern, size: int = BATCH_SIZE):
     """Split entities by a pattern: (entities left, delete actions in batches).
 

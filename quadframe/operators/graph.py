@@ -143,13 +143,34 @@ def import_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     :func:`dangling_edges`); repeated edges and duplicate nodes with equal
     label and value collapse to one quad.
     """
-    src = nodes.select(F.col("node_id").alias("src"), F.col("value").alias("src_value"))
-    dst = nodes.select(F.col("node_id").alias("dst"), F.col("label").alias("dst_label"),
-                       F.col("value").alias("dst_value"))
+    return _one_hop(nodes, nodes, edges)
+
+
+def _one_hop(src_nodes: DataFrame, dst_nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    src = src_nodes.select(F.col("node_id").alias("src"), F.col("value").alias("src_value"))
+    dst = dst_nodes.select(F.col("node_id").alias("dst"), F.col("label").alias("dst_label"),
+                           F.col("value").alias("dst_value"))
     joined = edges.select("src", "dst", "predicate", "context").join(src, "src").join(dst, "dst")
     return quads_from_endpoints(joined).distinct()
 
 
+def import_graph_among(nodes: DataFrame, edges: DataFrame, quads: DataFrame) -> DataFrame:
+    """The quads of an exported graph that could equal one of ``quads``.
+
+    Only nodes whose value is the subject (for sources) or the object (for
+    targets) of some quad in ``quads`` can take part, so each node side is
+    first narrowed by a semi join with those terms. The edges then meet two
+    node tables no larger than ``quads``, which adaptive execution can
+    broadcast, instead of two shuffle joins with every node of the graph.
+    """
+    terms = quads.select("subject", "object")
+    src_nodes = nodes.join(terms.select(F.col("subject").alias("value")).distinct(),
+                           "value", "left_semi")
+    dst_nodes = nodes.join(terms.select(F.col("object").alias("value")).distinct(),
+                           "value", "left_semi")
+    return _one_hop(src_nodes, dst_nodes, edges)
+
+
 def dangling_edges(nodes: DataFrame, edges: DataFrame, id_col: str = "edge_id") -> DataFrame:
     """Edges whose ``src``, ``dst`` or ``both`` endpoints are not nodes."""
     ids = nodes.select("node_id").distinct()

@@ -100,7 +100,10 @@ def contains_quads(store: DataFrame, probes: DataFrame, id_col: str = "probe_id"
     shuffle; the few hits are then joined back to the probes.
     """
     wanted = probes.select(*KEY).distinct()
-    hits = store.select(*KEY).join(wanted, KEY, "left_semi").withColumn("_hit", F.lit(True))
+    # The hits are at most the distinct probes; collapsing them keeps one
+    # row per probe even when the store side repeats a quad.
+    hits = (store.select(*KEY).join(wanted, KEY, "left_semi").distinct()
+            .withColumn("_hit", F.lit(True)))
     return (probes.join(hits, KEY, "left")
             .select(id_col, F.coalesce(F.col("_hit"), F.lit(False)).alias("found")))
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadframe.operators import counts as cnt
 from quadframe.operators import entities as ent
 from quadframe.operators import graph as gr
+from quadframe.operators import setops as so
 from quadframe.operators.pattern import Pattern
 from quadframe.plans import oracle_sql as q
-from quadframe.plans.store_jobs import CORE, KNOWS, NAME, entity_quads, store_from_dump
+from quadframe.plans.store_jobs import CORE, KNOWS, NAME, entity_quads, probes, store_from_dump
 from quadframe.plans.workspace import job_dir, table
 from quadframe.schema import KEY
 from quadframe.sources import fs
@@ -152,6 +154,36 @@ def graph_match(spark: SparkSession, base: str) -> DataFrame:
         Pattern(c=CORE, p=KNOWS).condition())
 
 
+GRAPH_COUNT_PATTERN_SQL = f"SELECT count(*) AS n FROM ({_GRAPH_QUADS}) s WHERE {q.match(c=CORE, p=KNOWS)}"
+
+
+def graph_count_pattern(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct quads the one-hop match of :func:`graph_match`
+    finds on the exported graph: the graph store's count of a pattern."""
+    return cnt.count_quads(graph_match(spark, base))
+
+
+_PROBE_FOUND = """
+SELECT pr.probe_id, EXISTS (
+  SELECT 1 FROM {quads} g WHERE g.flavor = pr.flavor AND g.context = pr.context
+    AND g.subject = pr.subject AND g.predicate = pr.predicate AND g.object = pr.object) AS found
+FROM quad_probes pr
+"""
+GRAPH_CONTAINS_QUADS_SQL = _PROBE_FOUND.format(quads=f"({_GRAPH_QUADS})")
+
+
+def graph_contains_quads(spark: SparkSession, base: str) -> DataFrame:
+    """Exact membership of every probe quad in the exported property graph.
+
+    A probe is found when a one-hop node-edge-node path gives its quad. The
+    nodes are narrowed to the probes' subjects and objects before the edges
+    are joined, so the work follows the probes, not the whole graph twice.
+    """
+    nodes, edges = exported_graph(spark, base)
+    pr = probes(spark, base)
+    return so.contains_quads(gr.import_graph_among(nodes, edges, pr), pr)
+
+
 # -- entities ------------------------------------------------------------------
 
 EXPORT_ENTITIES_SQL = q.with_store(f"""
@@ -205,6 +237,29 @@ def entity_remove_pattern(spark: SparkSession, base: str) -> DataFrame:
     return left.select("row_key", "c", "s", "p", "o", "f")
 
 
+ENTITY_COUNT_SQL = "SELECT partition_key, count(*) AS n FROM table_entities GROUP BY partition_key"
+
+
+def entity_count(spark: SparkSession, base: str) -> DataFrame:
+    """Entities per partition key of the key-value export, reading only the
+    partition key column: the key-value store's count of its quads."""
+    return ent.count_entities(entities_export(spark, base))
+
+
+ENTITY_CONTAINS_QUADS_SQL = _PROBE_FOUND.format(quads="""(
+  SELECT f AS flavor, c AS context, s AS subject, p AS predicate, o AS object FROM table_entities)""")
+
+
+def entity_contains_quads(spark: SparkSession, base: str) -> DataFrame:
+    """Exact membership of every probe quad in the key-value export.
+
+    The export's row keys come from another store's hash and cannot be
+    recomputed, so probes are matched on the five quad fields, the stored
+    flavor trusted.
+    """
+    return so.contains_quads(entity_quads(spark, base), probes(spark, base))
+
+
 def migrate_graph_to_entities(spark: SparkSession, base: str) -> DataFrame:
     """Move the exported property graph into the entity layout.
 

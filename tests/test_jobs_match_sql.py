@@ -60,7 +60,8 @@ def test_job_matches_sql(spark, sf001, module, name, fn, sql):
 ODD = ["ingest_quad_dump", "quarantine_quad_dump", "validate_quads", "distinct_quads",
        "contains_quads", "add_quads", "upsert_quads", "remove_quads", "merge_graph_batches",
        "apply_change_log", "change_log_redeliveries", "import_graph_layout", "import_entities",
-       "count_patterns_batch", "encode_quads"]
+       "count_patterns_batch", "encode_quads", "graph_contains_quads", "entity_contains_quads",
+       "graph_count_pattern", "entity_count"]
 
 
 @pytest.mark.parametrize("name", ODD)

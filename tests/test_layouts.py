@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import as_set, quads
 from quadframe.operators import entities as ent
 from quadframe.operators import graph as gr
+from quadframe.operators import setops as so
 from quadframe.operators.graph import GraphLayout
 from quadframe.operators.pattern import Pattern
 
@@ -74,3 +75,35 @@ def test_exported_graph_with_dangling_and_repeated_nodes(spark):
     assert [r["edge_id"] for r in gr.dangling_edges(nodes, edges).collect()] == [13]
     dup = gr.duplicate_nodes(nodes).collect()
     assert len(dup) == 1 and dup[0]["value"] == "ex:b"
+
+
+def test_graph_import_among_probes_equals_full_import_then_filter(spark):
+    # Duplicate nodes, a dangling edge, a repeated edge, and equal text as a
+    # resource and as a literal.
+    nodes = spark.createDataFrame([(1, "Resource", "ex:a"), (2, "Resource", "ex:b"),
+                                   (3, "Resource", "ex:b"), (4, "Literal", "ex:b"),
+                                   (5, "Literal", "")],
+                                  "node_id BIGINT, label STRING, value STRING")
+    edges = spark.createDataFrame([(10, 1, 2, "ex:p", "ex:g"), (11, 1, 3, "ex:p", "ex:g"),
+                                   (12, 1, 4, "ex:p", "ex:g"), (13, 1, 99, "ex:q", "ex:g"),
+                                   (14, 2, 5, "ex:q", "ex:h"), (15, 2, 5, "ex:q", "ex:h")],
+                                  "edge_id BIGINT, src BIGINT, dst BIGINT, predicate STRING, context STRING")
+    probes = spark.createDataFrame(
+        [(1, 1, "ex:g", "ex:a", "ex:p", "ex:b"), (2, 2, "ex:g", "ex:a", "ex:p", "ex:b"),
+         (3, 1, "ex:g", "ex:a", "ex:q", "ex:b"), (4, 2, "ex:h", "ex:b", "ex:q", ""),
+         (5, 2, "ex:h", None, "ex:q", ""), (6, 1, "ex:g", "ex:b", "ex:p", "ex:a")],
+        "probe_id BIGINT, flavor INT, context STRING, subject STRING, predicate STRING, object STRING")
+    narrowed = as_set(gr.import_graph_among(nodes, edges, probes))
+    full = as_set(gr.import_graph(nodes, edges))
+    wanted = {tuple(r)[1:] for r in probes.collect()}
+    assert narrowed <= full
+    assert narrowed & wanted == full & wanted
+    found = {r["probe_id"]: r["found"] for r in so.contains_quads(
+        gr.import_graph_among(nodes, edges, probes), probes).collect()}
+    assert found == {1: True, 2: True, 3: False, 4: True, 5: False, 6: False}
+
+
+def test_entity_count_per_partition_key(spark):
+    e = ent.to_entities(quads(spark, ROWS + ROWS[:1]), partitions=2)
+    counts = {r["partition_key"]: r["n"] for r in ent.count_entities(e).collect()}
+    assert sum(counts.values()) == 4 and len(counts) <= 2
