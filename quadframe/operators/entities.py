@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadframe.functions.ids import quad_id
 from quadframe.operators.encode import with_quad_ids
 from quadframe.operators.pattern import Pattern
 from quadframe.schema import KEY
@@ -21,6 +22,10 @@ from quadframe.schema import KEY
 PARTITION_KEY = "QUADS"
 BATCH_SIZE = 100
 
+# Write actions sent to a key-value service.
+UPSERT = "upsert"
+DELETE = "delete"
+
 
 def to_entities(quads: DataFrame, partitions: int = 1) -> DataFrame:
     """Quads (repeats allowed) to entities, one per distinct quad.
@@ -29,16 +34,41 @@ def to_entities(quads: DataFrame, partitions: int = 1) -> DataFrame:
     otherwise the key is spread over ``partitions`` values by quad id.
     Raises on a quad id shared by two different quads.
     """
-    ided = with_quad_ids(quads)
+    return with_quad_ids(quads).select(*_entity_columns(partitions))
+
+
+def _entity_columns(partitions: int, extra: tuple[str, ...] = ()):
+    """Entity columns of rows holding the quad columns and ``quad_id``."""
     if partitions == 1:
         pk = F.lit(PARTITION_KEY)
     else:
         pk = F.concat(F.lit(PARTITION_KEY + "-"), F.pmod(F.col("quad_id"), F.lit(int(partitions)))
                       .cast("string"))
-    return ided.select(pk.alias("partition_key"), F.col("quad_id").cast("string").alias("row_key"),
-                       F.col("context").alias("c"), F.col("subject").alias("s"),
-                       F.col("predicate").alias("p"), F.col("object").alias("o"),
-                       F.col("flavor").alias("f"))
+    return [pk.alias("partition_key"), F.col("quad_id").cast("string").alias("row_key"), *extra,
+            F.col("context").alias("c"), F.col("subject").alias("s"),
+            F.col("predicate").alias("p"), F.col("object").alias("o"), F.col("flavor").alias("f")]
+
+
+def change_actions(store: DataFrame, decided: DataFrame, partitions: int = 1) -> DataFrame:
+    """Write actions that bring the entity layout of ``store`` (as made by
+    :func:`to_entities`) to the store with ``decided`` applied.
+
+    ``decided`` holds one row per quad with ``op`` add or remove, the deciding
+    call of a change log. A decided add of a quad not yet stored becomes an
+    ``upsert``, a decided remove of a stored quad a ``delete``; other
+    decisions need no write, so a delete never targets a missing entity.
+    Only the stored quads the log mentions are looked up: a semi join keeps
+    them (the decisions are broadcast when small) before they meet the log.
+    Columns: partition_key, row_key, action, c, s, p, o, f.
+    """
+    d = decided.select(*KEY, "op")
+    stored = (store.select(*KEY).join(d.select(*KEY), KEY, "left_semi").distinct()
+              .withColumn("_stored", F.lit(True)))
+    flagged = d.join(stored, KEY, "left")
+    action = (F.when((F.col("op") == "add") & F.col("_stored").isNull(), F.lit(UPSERT))
+              .when((F.col("op") == "remove") & F.col("_stored").isNotNull(), F.lit(DELETE)))
+    acts = flagged.select(*KEY, action.alias("action")).where(F.col("action").isNotNull())
+    return acts.withColumn("quad_id", quad_id()).select(*_entity_columns(partitions, ("action",)))
 
 
 def from_entities(entities: DataFrame) -> DataFrame:
@@ -53,28 +83,30 @@ def entity_condition(pat: Pattern):
     return pat.condition(flavor="f", context="c", subject="s", predicate="p", obj="o")
 
 
-def number_batches(entities: DataFrame, size: int = BATCH_SIZE, buckets: int | None = None) -> DataFrame:
-    """Add ``batch_no``: batches never mix partition keys, hold at most
-    ``size`` entities, and a partition key with n entities gets exactly
-    ceil(n / size) batches.
+def number_batches(entities: DataFrame, size: int = BATCH_SIZE, buckets: int | None = None,
+                   by: tuple[str, ...] = ("partition_key",)) -> DataFrame:
+    """Add ``batch_no``: batches never mix values of ``by`` (the partition
+    key, and for example the action), hold at most ``size`` entities, and a
+    group of n entities gets exactly ceil(n / size) batches.
 
     Entities are spread over ``buckets`` hash buckets of their row key; each
-    (partition key, bucket) is ranked in its own task, and a small table of
-    bucket sizes gives each bucket its offset within the partition key, so a
-    single partition key holding every entity still spreads over all tasks.
+    (group, bucket) is ranked in its own task, and a small table of bucket
+    sizes gives each bucket its offset within the group, so a single
+    partition key holding every entity still spreads over all tasks.
     """
     spark = entities.sparkSession
     nb = int(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    group = list(by)
     bucketed = entities.withColumn("_bucket", F.pmod(F.xxhash64("row_key"), F.lit(nb)))
     ranked = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("partition_key", "_bucket").orderBy("row_key")))
-    sizes = bucketed.groupBy("partition_key", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy("partition_key").orderBy("_bucket")
+        "_rn", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy("row_key")))
+    sizes = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("partition_key", "_bucket",
+    offsets = sizes.select(*group, "_bucket",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + F.col("_rn") - 1
-    return (ranked.join(offsets, ["partition_key", "_bucket"])
+    return (ranked.join(offsets, [*group, "_bucket"])
             .withColumn("batch_no", F.floor(position / F.lit(int(size))).cast("bigint"))
             .drop("_bucket", "_rn", "_offset"))
 

@@ -10,13 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadframe.operators import changes as ch
 from quadframe.operators import counts as cnt
 from quadframe.operators import entities as ent
 from quadframe.operators import graph as gr
 from quadframe.operators import setops as so
 from quadframe.operators.pattern import Pattern
 from quadframe.plans import oracle_sql as q
-from quadframe.plans.store_jobs import CORE, KNOWS, NAME, entity_quads, probes, store_from_dump
+from quadframe.plans.store_jobs import (
+    CORE,
+    KNOWS,
+    NAME,
+    change_log,
+    entity_quads,
+    probes,
+    store_from_dump,
+)
 from quadframe.plans.workspace import job_dir, table
 from quadframe.schema import KEY
 from quadframe.sources import fs
@@ -216,6 +225,40 @@ def entity_batches(spark: SparkSession, base: str) -> DataFrame:
         "partition_key", "row_key", "batch_no")
 
 
+# The actions of entity_change_batches without their batch numbers, which
+# are open: any cut into batches of at most 100 per partition key and action.
+ENTITY_CHANGE_ACTIONS_SQL = q.with_store(f"""
+, d AS (
+  SELECT flavor, context, subject, predicate, object,
+         arg_max(op, (seq, CASE WHEN op = 'remove' THEN 1 ELSE 0 END)) AS op
+  FROM quad_changes WHERE op IN ('add', 'remove')
+  GROUP BY flavor, context, subject, predicate, object)
+, a AS (
+  SELECT d.*, CASE
+      WHEN op = 'add' AND NOT EXISTS (SELECT 1 FROM s WHERE {q.same_quad('s', 'd')}) THEN 'upsert'
+      WHEN op = 'remove' AND EXISTS (SELECT 1 FROM s WHERE {q.same_quad('s', 'd')}) THEN 'delete'
+    END AS action
+  FROM d)
+SELECT 'QUADS' AS partition_key, CAST({q.quad_id()} AS VARCHAR) AS row_key, action
+FROM a WHERE action IS NOT NULL
+""")
+
+
+def entity_change_batches(spark: SparkSession, base: str) -> DataFrame:
+    """The change log as key-value writes on the store's entities.
+
+    Each quad's deciding call (highest ``seq``, a remove winning a tie)
+    becomes an upsert when it adds a quad not yet stored and a delete when it
+    removes a stored one. The actions are cut into transactions of at most
+    100 that never mix partition keys or actions, as a key-value service
+    requires. Applying them to the entities of the store gives the entities
+    of the store with the log applied.
+    """
+    acts = ent.change_actions(store_from_dump(spark, base), ch.decide(change_log(spark, base)))
+    return (ent.number_batches(acts, by=("partition_key", "action"))
+            .select("partition_key", "row_key", "action", "batch_no"))
+
+
 def entities_export(spark: SparkSession, base: str) -> DataFrame:
     return rd.read_entities(spark, table(base, "table_entities"))
 

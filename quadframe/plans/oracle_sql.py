@@ -75,3 +75,9 @@ def id64(x: str) -> str:
 def quad_id(flavor="flavor", context="context", subject="subject", predicate="predicate",
             obj="object") -> str:
     return id64(f"concat_ws(' ', {context}, {subject}, {predicate}, CAST({flavor} AS VARCHAR), {obj})")
+
+
+def same_quad(a: str, b: str) -> str:
+    """Equality of two aliased rows in all five quad columns."""
+    return " AND ".join(f"{a}.{c} = {b}.{c}" for c in
+                        ("flavor", "context", "subject", "predicate", "object"))
