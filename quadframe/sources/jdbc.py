@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadframe.errors import QuadStoreError
-from quadframe.functions.ids import id64_py, quad_id_py
+from quadframe.functions.ids import id64, id64_py, quad_id, quad_id_py
 from quadframe.operators import encode as enc
 from quadframe.operators.pattern import Pattern
-from quadframe.schema import KEY, LITERAL, RESOURCE, STORED_COLUMNS
+from quadframe.schema import KEY, LITERAL, RESOURCE, STORED_COLUMNS, TERMS
 from quadframe.sources import raw as rd
 
 MIN_ID, MAX_ID = -(1 << 63), (1 << 63) - 1
@@ -100,7 +101,7 @@ def delete_ids_sql(table: str, stage: str, quote=_ansi_quote) -> str:
 
 
 def ids_are_ours(rows) -> bool:
-    """Whether sampled stored rows carry the ids this engine computes."""
+    """Whether stored rows (as Python rows) carry the ids this engine computes."""
     for r in rows:
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
         if d["quad_id"] != quad_id_py(d["flavor"], d["context"], d["subject"], d["predicate"], d["object"]):
@@ -111,6 +112,16 @@ def ids_are_ours(rows) -> bool:
     return True
 
 
+def ids_match() -> Column:
+    """True for a stored-layout row whose quad id, and each term id present,
+    is the one this engine computes; the same test as :func:`ids_are_ours`,
+    as a built-in column expression."""
+    ok = F.col("quad_id").eqNullSafe(quad_id())
+    for t in TERMS:
+        ok = ok & (F.col(f"{t}_id").isNull() | (F.col(f"{t}_id") == id64(t)))
+    return ok
+
+
 # -- the table -------------------------------------------------------------------
 
 class JdbcQuadTable:
@@ -186,9 +197,12 @@ class JdbcQuadTable:
                 self._run(sql)
 
     def check_ids(self, sample: int = 1000) -> None:
-        rows = (self.spark.read.jdbc(self.url, self.table, properties=self.props)
-                .limit(sample).collect())
-        if not ids_are_ours(rows):
+        """Refuse a table whose ids another store made. The first ``sample``
+        rows are enough: a table's ids all come from one hash. The test runs
+        in Spark on the mapped columns; only its yes or no reaches the driver."""
+        stored = rd.map_stored_columns(
+            self.spark.read.jdbc(self.url, self.table, properties=self.props))
+        if not stored.limit(sample).where(~ids_match()).isEmpty():
             raise QuadStoreError(f"table {self.table!r} holds ids made by another store; "
                                  "merging would duplicate its quads, so it is refused")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Row
 from quadframe.functions.ids import id64_py, quad_id_py
 from quadframe.operators.pattern import Pattern
 from quadframe.sources import jdbc
+from quadframe.sources import raw as rd
 
 QUADS = [(1, "ex:g", "ex:a", "ex:p", "ex:b"), (2, "ex:g", "ex:a", "ex:p", "ex:b"),
          (2, "ex:h", "ex:a", "ex:q", "it's"), (1, "ex:h", "ex:c", "ex:p", "ex:a")]
@@ -88,3 +89,15 @@ def test_foreign_ids_are_recognised():
     foreign = dict(zip(names, stored(QUADS[0])))
     foreign["quad_id"] = 12345
     assert not jdbc.ids_are_ours(ours + [Row(**foreign)])
+
+
+def test_id_check_runs_in_spark_on_external_column_names(spark):
+    external = ["QuadrupleID", "TripleFlavor", "Context", "ContextID", "Subject", "SubjectID",
+                "Predicate", "PredicateID", "Object", "ObjectID"]
+    rows = [stored(q) for q in QUADS]
+    df = rd.map_stored_columns(spark.createDataFrame(rows, external))
+    assert df.where(~jdbc.ids_match()).isEmpty()
+    bad = list(rows[1])
+    bad[5] = 42  # a subject id from another hash
+    df = rd.map_stored_columns(spark.createDataFrame(rows + [tuple(bad)], external))
+    assert df.where(~jdbc.ids_match()).count() == 1
