@@ -46,10 +46,18 @@ DEFAULT_ORDER = ["predicate", "subject"]
 # Size of the files that compaction and clustering aim for.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Id columns that get a Parquet Bloom filter in every row group. A file is
+# sorted and clustered on at most a few terms, so min/max statistics skip
+# row groups only for those; for a lookup on any other bound term, the
+# pattern's folded id constant is tested against the row group's Bloom filter
+# and row groups that cannot hold it are not read.
+BLOOM_COLUMNS = ["quad_id", "context_id", "subject_id", "predicate_id", "object_id"]
+
 _WRITE_OPTIONS = {
     # Spark's committer writes _SUCCESS last; a version without it is ignored.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "compression": "zstd",
+    **{f"parquet.bloom.filter.enabled#{c}": "true" for c in BLOOM_COLUMNS},
 }
 
 

@@ -102,3 +102,34 @@ def test_core_operators_run_without_python(spark, folder):
                s.remove_matching(c="ex:g1").df, s.contains_all(other.withColumn("probe_id", F.lit(1)))):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _bloom_columns(spark, file):
+    """Columns of the first row group of a Parquet file that carry a Bloom filter."""
+    jvm = spark._jvm
+    inp = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(file), spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(inp)
+    try:
+        cols = reader.getFooter().getBlocks().get(0).getColumns()
+        return {c.getPath().toDotString() for c in cols if reader.readBloomFilter(c) is not None}
+    finally:
+        reader.close()
+
+
+def test_high_cardinality_ids_get_bloom_filters(spark, folder):
+    # 200,000 distinct subjects and objects: too many for a dictionary, so the
+    # id columns fall back to plain encoding and carry Bloom filters; the few
+    # contexts and predicates stay dictionary-encoded (pruned by dictionary).
+    many = spark.range(200_000).select(
+        F.lit(1).alias("flavor"), F.lit("ex:g").alias("context"),
+        F.concat(F.lit("ex:s"), F.col("id").cast("string")).alias("subject"),
+        F.lit("ex:p").alias("predicate"),
+        F.concat(F.lit("ex:o"), F.col("id").cast("string")).alias("object"))
+    folder.save(many, files=1)
+    name = [f for f in folder.version_files() if f.endswith(".parquet")][0]
+    path = os.path.join(folder.path, f"v{folder.current():08d}", name)
+    assert {"quad_id", "subject_id", "object_id"} <= _bloom_columns(spark, path)
+    hit = folder.open().select(s="ex:s123456")
+    assert hit.collect()[0]["object"] == "ex:o123456"
+    assert folder.open().select(s="ex:s-missing").count() == 0
