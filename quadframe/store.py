@@ -20,12 +20,35 @@ from quadframe.operators.pattern import Pattern
 from quadframe.schema import KEY, QUAD
 
 
+# An add names the store twice (the union and the semi join that finds what
+# is new), so each chained add doubles the copies of the original plan.
+# Past this many copies the store is checkpointed, which keeps planning time
+# flat however long the chain of adds.
+MAX_PLAN_COPIES = 64
+
+
 class QuadStore:
-    def __init__(self, df: DataFrame, ids: bool = False):
+    def __init__(self, df: DataFrame, ids: bool = False, copies: int = 1):
         self._df = df
         # True when the frame carries stored term ids (``<term>_id``) that
         # patterns may also compare, to skip data in a saved store.
         self._ids = ids
+        # How many times the plan names the frame it started from.
+        self._copies = copies
+
+    def checkpoint(self) -> "QuadStore":
+        """The same store with its lineage cut: computed once and written to
+        the session's checkpoint folder (``spark.checkpoint.dir``, shared
+        storage on a cluster), so losing an executor later loses nothing and
+        the plan restarts from the written files."""
+        from quadframe.plans.workspace import work_dir
+
+        work_dir(self._df.sparkSession)
+        return QuadStore(self._df.checkpoint(eager=True), self._ids)
+
+    def _doubled(self, df: DataFrame) -> "QuadStore":
+        out = QuadStore(df, copies=self._copies * 2)
+        return out.checkpoint() if out._copies > MAX_PLAN_COPIES else out
 
     # -- construction -------------------------------------------------------
     @classmethod
@@ -52,7 +75,7 @@ class QuadStore:
     def match(self, c=None, s=None, p=None, o=None, l=None) -> "QuadStore":
         """The matches as a store of their own, so calls chain and count."""
         pat = Pattern(c, s, p, o, l)
-        return QuadStore(self._df.where(pat.condition(with_ids=self._ids)), self._ids)
+        return QuadStore(self._df.where(pat.condition(with_ids=self._ids)), self._ids, self._copies)
 
     def count(self) -> int:
         return self._df.count()
@@ -76,7 +99,7 @@ class QuadStore:
     def add(self, quads: DataFrame | None) -> "QuadStore":
         if quads is None:
             return self
-        return QuadStore(_set.add_quads(self._df, quads))
+        return self._doubled(_set.add_quads(self._df, quads))
 
     def merge_graph(self, triples: DataFrame | None, context: str | None = None) -> "QuadStore":
         """Union a graph's triples in under ``context`` (or their graph column,
@@ -86,12 +109,12 @@ class QuadStore:
         return self.add(_set.triples_to_quads(triples, context).select(*KEY))
 
     def upsert(self, quads: DataFrame, key: list[str] | None = None) -> "QuadStore":
-        return QuadStore(_set.upsert_quads(self._df, quads, key))
+        return QuadStore(_set.upsert_quads(self._df, quads, key), copies=self._copies)
 
     def remove(self, quads: DataFrame | None) -> "QuadStore":
         if quads is None:
             return self
-        return QuadStore(_set.remove_quads(self._df, quads))
+        return QuadStore(_set.remove_quads(self._df, quads), copies=self._copies)
 
     def remove_matching(self, c=None, s=None, p=None, o=None, l=None) -> "QuadStore":
         """Remove every quad matching the pattern; the empty pattern empties
@@ -100,11 +123,11 @@ class QuadStore:
         if pat.is_empty:
             return self.clear()
         keep = ~F.coalesce(pat.condition(with_ids=self._ids), F.lit(False))
-        return QuadStore(self._df.where(keep), self._ids)
+        return QuadStore(self._df.where(keep), self._ids, self._copies)
 
     def clear(self) -> "QuadStore":
         """An empty store with the same schema."""
         return QuadStore(self._df.limit(0), self._ids)
 
     def apply_changes(self, changes: DataFrame) -> "QuadStore":
-        return QuadStore(_changes.apply_changes(self._df, changes))
+        return QuadStore(_changes.apply_changes(self._df, changes), copies=self._copies)
