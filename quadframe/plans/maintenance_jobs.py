@@ -12,7 +12,7 @@ from quadframe.errors import QuadStoreError
 from quadframe.operators import counts as cnt
 from quadframe.operators import ingest as ing
 from quadframe.plans import oracle_sql as q
-from quadframe.plans.store_jobs import CORE, entity_quads, raw_quads, store_from_dump
+from quadframe.plans.store_jobs import CORE, HUB3, entity_quads, raw_quads, store_from_dump
 from quadframe.plans.workspace import job_dir, table
 from quadframe.schema import KEY, STORED
 from quadframe.sources import fs
@@ -124,6 +124,24 @@ def optimize_cluster(spark: SparkSession, base: str) -> DataFrame:
     return folder.scan()
 
 
+SELECT_SAVED_STORE_SQL = q.with_store(f"SELECT * FROM s WHERE {q.match(s=HUB3)}")
+
+
+def select_saved_store(spark: SparkSession, base: str) -> DataFrame:
+    """Quads about the hub/3 subject, read from a saved version clustered for
+    the subject-predicate access path.
+
+    The pattern compares the stored subject id as well as the text. The id is
+    a folded constant, so Parquet skips files whose subject-id range cannot
+    hold it, then row groups by their statistics and Bloom filters; the text
+    comparison still decides the match.
+    """
+    folder = _folder(spark, "saved-select")
+    folder.save(store_from_dump(spark, base))
+    folder.cluster("sp", files=max(2, folder.target_files(32 * 1024 * 1024)))
+    return folder.open().select(s=HUB3)
+
+
 OPTIMIZE_ANALYZE_SQL = q.with_store("""
 , t AS (SELECT 'context' AS col, context AS value FROM s UNION ALL
         SELECT 'subject', subject FROM s UNION ALL
