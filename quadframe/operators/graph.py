@@ -82,12 +82,29 @@ def edge_condition(pat: Pattern) -> Column:
     return out
 
 
+# An add names each table twice (the union and the anti join that finds what
+# is missing), so chained adds double the plan; past this many copies of the
+# starting tables the layout is checkpointed.
+MAX_PLAN_COPIES = 64
+
+
 @dataclass(frozen=True)
 class GraphLayout:
     """Nodes (node_id, label, value) and edges (src, dst, predicate, context)."""
 
     nodes: DataFrame
     edges: DataFrame
+    # How many times the plans name the tables they started from.
+    copies: int = 1
+
+    def checkpoint(self) -> "GraphLayout":
+        """The same layout with its lineage cut: both tables computed once and
+        written to the session's checkpoint folder (shared storage on a
+        cluster), so later work restarts from the written files."""
+        from quadframe.plans.workspace import work_dir
+
+        work_dir(self.nodes.sparkSession)
+        return GraphLayout(self.nodes.checkpoint(eager=True), self.edges.checkpoint(eager=True))
 
     @classmethod
     def of(cls, quads: DataFrame) -> "GraphLayout":
@@ -101,7 +118,9 @@ class GraphLayout:
                                      "left_anti")
         new_edges = other.edges.join(self.edges, ["src", "dst", "predicate", "context"],
                                      "left_anti")
-        return GraphLayout(self.nodes.unionByName(new_nodes), self.edges.unionByName(new_edges))
+        out = GraphLayout(self.nodes.unionByName(new_nodes), self.edges.unionByName(new_edges),
+                          self.copies * 2)
+        return out.checkpoint() if out.copies > MAX_PLAN_COPIES else out
 
     def remove(self, pat: Pattern) -> "GraphLayout":
         """Delete matching edges and keep every node; the empty pattern
@@ -109,7 +128,7 @@ class GraphLayout:
         if pat.is_empty:
             return self.clear()
         keep = ~F.coalesce(edge_condition(pat), F.lit(False))
-        return GraphLayout(self.nodes, self.edges.where(keep))
+        return GraphLayout(self.nodes, self.edges.where(keep), self.copies)
 
     def clear(self) -> "GraphLayout":
         return GraphLayout(self.nodes.limit(0), self.edges.limit(0))

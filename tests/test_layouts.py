@@ -107,3 +107,15 @@ def test_entity_count_per_partition_key(spark):
     e = ent.to_entities(quads(spark, ROWS + ROWS[:1]), partitions=2)
     counts = {r["partition_key"]: r["n"] for r in ent.count_entities(e).collect()}
     assert sum(counts.values()) == 4 and len(counts) <= 2
+
+
+def test_chained_graph_adds_stay_small_and_exact(spark):
+    g = GraphLayout.of(quads(spark, ROWS[:1]))
+    want = {ROWS[0]}
+    for i in range(9):
+        rows = [(1, "ex:g", f"ex:s{i}", "ex:knows", f"ex:s{i + 1}"), (2, "ex:g", f"ex:s{i}", "ex:name", f"S{i}")]
+        g = g.add(quads(spark, rows + ROWS[:1]))
+        want |= set(rows)
+        assert g.copies <= 64
+    assert as_set(g.to_quads()) == want
+    assert g.edges.count() == len(want)
