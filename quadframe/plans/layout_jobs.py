@@ -27,7 +27,6 @@ from quadframe.plans.store_jobs import (
     store_from_dump,
 )
 from quadframe.plans.workspace import job_dir, table
-from quadframe.schema import KEY
 from quadframe.sources import fs
 from quadframe.sources import raw as rd
 

@@ -14,7 +14,7 @@ from quadframe.operators import ingest as ing
 from quadframe.plans import oracle_sql as q
 from quadframe.plans.store_jobs import CORE, HUB3, entity_quads, raw_quads, store_from_dump
 from quadframe.plans.workspace import job_dir, table
-from quadframe.schema import KEY, STORED
+from quadframe.schema import STORED
 from quadframe.sources import fs
 from quadframe.sources import raw as rd
 from quadframe.sources.folder import StoreFolder
