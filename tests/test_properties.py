@@ -81,3 +81,31 @@ def test_add_is_idempotent_and_layouts_round_trip(spark, rows):
     assert as_set(twice.df) == set(rows) and twice.count() == len(set(rows))
     assert as_set(GraphLayout.of(df).to_quads()) == set(rows)
     assert as_set(ent.from_entities(ent.to_entities(df))) == set(rows)
+
+
+change = st.tuples(st.integers(min_value=1, max_value=6), st.sampled_from(["add", "remove", "touch"]),
+                   quad)
+
+
+@SETTINGS
+@given(start=st.lists(quad, max_size=10), log=st.lists(change, max_size=12))
+def test_change_actions_turn_the_entities_into_the_applied_store(spark, start, log):
+    from quadframe.operators import changes as ch
+
+    rows = [(seq, op_, *q) for seq, op_, q in log]
+    changes = spark.createDataFrame(
+        rows, "seq BIGINT, op STRING, flavor INT, context STRING, subject STRING, "
+              "predicate STRING, object STRING")
+    # The Python model: per quad the highest seq decides, a remove winning a tie.
+    decided = {}
+    for seq, op_, q in log:
+        if op_ in ("add", "remove"):
+            decided[q] = max(decided.get(q, (0, False)), (seq, op_ == "remove"))
+    after = {q for q in set(start) if q not in decided} | {
+        q for q, (_, is_remove) in decided.items() if not is_remove}
+    store = quads(spark, start)
+    acts = ent.change_actions(store, ch.decide(changes)).collect()
+    upserts = {(r["f"], r["c"], r["s"], r["p"], r["o"]) for r in acts if r["action"] == "upsert"}
+    deletes = {(r["f"], r["c"], r["s"], r["p"], r["o"]) for r in acts if r["action"] == "delete"}
+    assert upserts.isdisjoint(set(start)) and deletes <= set(start)
+    assert (set(start) - deletes) | upserts == after
