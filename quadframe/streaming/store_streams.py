@@ -111,16 +111,21 @@ class DecisionLog:
         self.spark, self.path = spark, path.rstrip("/")
         fs.mkdirs(spark, self.path)
 
-    def _complete(self, pattern: re.Pattern) -> list[tuple[int, str]]:
+    def _complete(self, pattern: re.Pattern, wanted=lambda n: True) -> list[tuple[int, str]]:
+        """Complete folders of one kind whose id passes ``wanted``. One
+        listing of the log folder; the ``_SUCCESS`` marker is looked up only
+        for the folders that pass, so the cost per micro-batch does not grow
+        with the number of batches recorded."""
         out = []
         for name in fs.list_dirs(self.spark, self.path):
             m = pattern.match(name)
-            if m and fs.exists(self.spark, fs.join(self.path, name, "_SUCCESS")):
+            if m and wanted(int(m.group(1))) and fs.exists(
+                    self.spark, fs.join(self.path, name, "_SUCCESS")):
                 out.append((int(m.group(1)), fs.join(self.path, name)))
         return sorted(out)
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._complete(_BATCH))
+        return bool(self._complete(_BATCH, lambda n: n == batch_id))
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Record one micro-batch's decisions, unless that batch id is already
@@ -138,7 +143,7 @@ class DecisionLog:
         if snaps:
             upto, snap = snaps[-1]
             paths.append(snap)
-        paths += [p for b, p in self._complete(_BATCH) if b > upto]
+        paths += [p for _, p in self._complete(_BATCH, lambda n: n > upto)]
         if not paths:
             return self.spark.createDataFrame([], DECISIONS)
         return ch.decide(self.spark.read.schema(DECISIONS).parquet(*paths))
@@ -147,13 +152,12 @@ class DecisionLog:
         """Fold the newest snapshot and later batches into a new snapshot;
         returns the batch id it covers. Older folders stay for their owner
         to delete."""
-        batches = self._complete(_BATCH)
+        snaps = self._complete(_SNAP)
+        last_snap = snaps[-1][0] if snaps else -1
+        batches = self._complete(_BATCH, lambda n: n > last_snap)
         if not batches:
-            return None
+            return last_snap if snaps else None
         upto = batches[-1][0]
-        snaps = self._complete(_SNAP)
-        if snaps and snaps[-1][0] >= upto:
-            return snaps[-1][0]
         target = fs.join(self.path, f"snap{upto:012d}-{uuid.uuid4().hex[:12]}")
         self.decisions().write.mode("errorifexists").parquet(target)
         return upto

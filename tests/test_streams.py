@@ -62,8 +62,14 @@ def test_change_stream_equals_batch_result_across_restart_and_replay(spark, tmp_
     log.write_batch(spark.createDataFrame([change(9, "add", B)], CHANGES), 0)
     assert as_set(st.store_with_changes(base, log)) == got
     # folding the log into a snapshot keeps the result
-    log.compact()
+    upto = log.compact()
     assert as_set(st.store_with_changes(base, log)) == got
+    # a later batch counts on top of the snapshot; compacting again covers it,
+    # and compacting with nothing new changes nothing
+    log.write_batch(spark.createDataFrame([change(99, "remove", A)], CHANGES), upto + 1)
+    assert as_set(st.store_with_changes(base, log)) == got - {A}
+    assert log.compact() == upto + 1 and log.compact() == upto + 1
+    assert as_set(st.store_with_changes(base, log)) == got - {A}
 
 
 def test_add_stream_restart_and_replay_add_nothing_twice(spark, tmp_folder):
