@@ -81,9 +81,14 @@ class StoreFolder:
         return sorted(out)
 
     def current(self) -> int | None:
-        """The newest complete version, or None when nothing is saved yet."""
-        done = [n for n, ok in self.versions() if ok]
-        return done[-1] if done else None
+        """The newest complete version, or None when nothing is saved yet.
+        Versions are tried newest first, so usually one marker is looked up."""
+        numbers = sorted((int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.path))
+                          if m), reverse=True)
+        for n in numbers:
+            if fs.exists(self.spark, fs.join(self._version_path(n), "_SUCCESS")):
+                return n
+        return None
 
     def _next(self) -> int:
         seen = [n for n, _ in self.versions()]
