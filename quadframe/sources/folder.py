@@ -133,11 +133,14 @@ class StoreFolder:
         """Write ``quads`` (a set of quads) as a new version; returns its number.
 
         The write lands in a folder no reader uses until Spark's job commit
-        marks it complete, so it lands whole or not at all.
+        marks it complete, so it lands whole or not at all. With ``files``
+        the rows are hash-partitioned on the quad id into that many files,
+        which leaves the work that produces ``quads`` at full parallelism
+        and gives a retried task the same rows.
         """
         stored = encode_unchecked(quads.select(*KEY))
         if files is not None:
-            stored = stored.coalesce(int(files))
+            stored = stored.repartition(int(files), "quad_id")
         stored = stored.sortWithinPartitions(*(order or DEFAULT_ORDER))
         n = self._next()
         self._write(stored, self._version_path(n), "errorifexists")
