@@ -97,9 +97,11 @@ def _quote(name: str) -> str:
 # -- reading -------------------------------------------------------------------
 
 class _Split(InputPartition):
-    def __init__(self, file: str, table: str, columns: dict, lo: int, hi: int):
-        super().__init__((file, lo, hi))
-        self.file, self.table, self.columns, self.lo, self.hi = file, table, columns, lo, hi
+    """Part ``part`` of ``parts`` equal row-id ranges of one file."""
+
+    def __init__(self, file: str, part: int, parts: int):
+        super().__init__((file, part, parts))
+        self.file, self.part, self.parts = file, part, parts
 
 
 def _open_ro(file: str) -> sqlite3.Connection:
@@ -133,26 +135,17 @@ class _Reader(DataSourceReader):
         self.pushed: list[tuple[str, object]] = []
 
     def partitions(self) -> Sequence[InputPartition]:
-        """About ``bytes_per_split`` of each file per task: the file's row-id
-        range cut into equal widths. Row ids are either dense (1..n) or, when
-        the quad id is the row id, uniform hashes, so equal widths hold about
-        equal numbers of rows either way."""
+        """About ``bytes_per_split`` of each file per task, planned from file
+        sizes alone: no file is opened on the driver, so planning stays cheap
+        with many thousands of files. Each task opens its own file and takes
+        its share of the file's row-id range, cut into equal widths. Row ids
+        are either dense (1..n) or, when the quad id is the row id, uniform
+        hashes, so equal widths hold about equal numbers of rows either way."""
         out = []
         for file in self.files:
-            con = _open_ro(file)
-            try:
-                table, cols = _quad_table(con, self.table)
-                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
-            finally:
-                con.close()
-            if lo is None:
-                continue
             k = max(1, -(-os.path.getsize(file) // self.bytes_per_split))
-            k = min(k, hi - lo + 1)
-            bounds = [lo + (hi - lo + 1) * i // k for i in range(k)] + [hi + 1]
-            for a, b in zip(bounds, bounds[1:]):
-                out.append(_Split(file, table, cols, a, b - 1))
-        return out or [_Split("", "", {}, 0, -1)]
+            out += [_Split(file, i, k) for i in range(k)]
+        return out or [_Split("", 0, 1)]
 
     def read(self, split: _Split) -> Iterator:
         import pyarrow as pa
@@ -162,19 +155,29 @@ class _Reader(DataSourceReader):
         schema = to_arrow_schema(STORED)
         if not split.file:
             return
-        select = ", ".join(_quote(split.columns[c]) if c in split.columns else "NULL"
-                           for c in STORED_COLUMNS)
-        where = ["rowid BETWEEN ? AND ?"]
-        params: list = [split.lo, split.hi]
-        for col, value in self.pushed:
-            if col not in split.columns:
-                # A foreign table without that id column holds no match.
-                return
-            where.append(f"{_quote(split.columns[col])} = ?")
-            params.append(value)
-        sql = f"SELECT {select} FROM {_quote(split.table)} WHERE {' AND '.join(where)}"
         con = _open_ro(split.file)
         try:
+            table, columns = _quad_table(con, self.table)
+            lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
+            if lo is None:
+                return
+            # Every task of a file computes the same cut from the same range.
+            k = min(split.parts, hi - lo + 1)
+            if split.part >= k:
+                return
+            first = lo + (hi - lo + 1) * split.part // k
+            last = lo + (hi - lo + 1) * (split.part + 1) // k - 1
+            select = ", ".join(_quote(columns[c]) if c in columns else "NULL"
+                               for c in STORED_COLUMNS)
+            where = ["rowid BETWEEN ? AND ?"]
+            params: list = [first, last]
+            for col, value in self.pushed:
+                if col not in columns:
+                    # A foreign table without that id column holds no match.
+                    return
+                where.append(f"{_quote(columns[col])} = ?")
+                params.append(value)
+            sql = f"SELECT {select} FROM {_quote(table)} WHERE {' AND '.join(where)}"
             cur = con.execute(sql, params)
             while True:
                 rows = cur.fetchmany(8192)

@@ -76,3 +76,20 @@ def test_equality_filters_are_answered_in_the_database(spark, tmp_folder):
 def test_remote_urls_are_refused(spark):
     with pytest.raises(ValueError):
         sq._local_path("hdfs://nn/export")
+
+
+def test_more_splits_than_rows_and_empty_files_read_exactly(spark, tmp_folder):
+    out = os.path.join(tmp_folder, "tiny")
+    export_store(quads(spark, ROWS[:7] + ODD), out, shards=2)
+    # an empty shard: the table exists but holds no row
+    con = sqlite3.connect(os.path.join(out, "empty.sqlite"))
+    con.execute("CREATE TABLE Quadruples (QuadrupleID INTEGER, TripleFlavor INTEGER, Context TEXT, "
+                "Subject TEXT, Predicate TEXT, Object TEXT)")
+    con.commit()
+    con.close()
+    # about twenty splits per file: more splits than rows, many of them empty
+    largest = max(os.path.getsize(os.path.join(out, n)) for n in os.listdir(out))
+    back = sq.read_shards(spark, [out], bytes_per_split=largest // 20)
+    assert back.rdd.getNumPartitions() > len(ROWS[:7] + ODD)
+    assert back.count() == len(set(ROWS[:7] + ODD))
+    assert as_set(back.select("flavor", "context", "subject", "predicate", "object")) == set(ROWS[:7] + ODD)
