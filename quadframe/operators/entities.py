@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadframe.functions.ids import quad_id
-from quadframe.operators.encode import with_quad_ids
+from quadframe.operators.encode import COLLISION_MESSAGE, with_quad_ids
 from quadframe.operators.pattern import Pattern
 from quadframe.schema import KEY
 
@@ -59,6 +59,8 @@ def change_actions(store: DataFrame, decided: DataFrame, partitions: int = 1) ->
     decisions need no write, so a delete never targets a missing entity.
     Only the stored quads the log mentions are looked up: a semi join keeps
     them (the decisions are broadcast when small) before they meet the log.
+    An upsert whose row key (quad id) a different stored quad already holds
+    fails the job instead of overwriting that entity.
     Columns: partition_key, row_key, action, c, s, p, o, f.
     """
     d = decided.select(*KEY, "op")
@@ -67,8 +69,18 @@ def change_actions(store: DataFrame, decided: DataFrame, partitions: int = 1) ->
     flagged = d.join(stored, KEY, "left")
     action = (F.when((F.col("op") == "add") & F.col("_stored").isNull(), F.lit(UPSERT))
               .when((F.col("op") == "remove") & F.col("_stored").isNotNull(), F.lit(DELETE)))
-    acts = flagged.select(*KEY, action.alias("action")).where(F.col("action").isNotNull())
-    return acts.withColumn("quad_id", quad_id()).select(*_entity_columns(partitions, ("action",)))
+    acts = (flagged.select(*KEY, action.alias("action")).where(F.col("action").isNotNull())
+            .withColumn("quad_id", quad_id()))
+    # An upserted quad is not stored, so a stored quad with its id is another
+    # quad: writing it would replace that entity. Such a collision fails the
+    # job, as it does when the store itself is exported.
+    taken = (store.select(quad_id().alias("quad_id"))
+             .join(acts.where(F.col("action") == UPSERT).select("quad_id"), "quad_id", "left_semi")
+             .distinct().withColumn("_taken", F.lit(True)))
+    checked = acts.join(taken, "quad_id", "left").withColumn(
+        "quad_id", F.when(F.col("_taken") & (F.col("action") == UPSERT),
+                          F.raise_error(F.lit(COLLISION_MESSAGE))).otherwise(F.col("quad_id")))
+    return checked.select(*_entity_columns(partitions, ("action",)))
 
 
 def from_entities(entities: DataFrame) -> DataFrame:

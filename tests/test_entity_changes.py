@@ -5,6 +5,7 @@ entities of the store with the log applied."""
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_set, quads
@@ -80,3 +81,17 @@ def test_job_matches_sql_and_round_trips(spark, data_root):
     applied = ch.apply_changes(s, store_jobs.change_log(spark, base))
     assert as_set(after) == as_set(ent.to_entities(applied).select("row_key"))
     got.unpersist()
+
+
+def test_upsert_onto_another_quads_row_key_fails(spark, monkeypatch):
+    # A deliberately weak id (the subject's hash) makes two different quads
+    # share a row key, standing in for a 64-bit collision.
+    monkeypatch.setattr(ent, "quad_id", lambda: F.xxhash64("subject"))
+    stored = quads(spark, [(1, "ex:g", "ex:a", "ex:p", "ex:b")])
+    log = spark.createDataFrame([(1, "add", 1, "ex:g", "ex:a", "ex:q", "ex:c"),
+                                 (2, "add", 1, "ex:g", "ex:z", "ex:q", "ex:c")], CHANGES_DDL)
+    with pytest.raises(Exception, match="collision"):
+        ent.change_actions(stored, ch.decide(log)).collect()
+    # a quad whose key no stored quad holds is upserted as usual
+    clean = spark.createDataFrame([(2, "add", 1, "ex:g", "ex:z", "ex:q", "ex:c")], CHANGES_DDL)
+    assert [r["action"] for r in ent.change_actions(stored, ch.decide(clean)).collect()] == ["upsert"]
