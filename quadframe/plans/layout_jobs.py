@@ -14,6 +14,7 @@ from quadframe.operators import changes as ch
 from quadframe.operators import counts as cnt
 from quadframe.operators import entities as ent
 from quadframe.operators import graph as gr
+from quadframe.operators import ingest as ing
 from quadframe.operators import setops as so
 from quadframe.operators.pattern import Pattern
 from quadframe.plans import oracle_sql as q
@@ -25,6 +26,7 @@ from quadframe.plans.store_jobs import (
     entity_quads,
     probes,
     store_from_dump,
+    triple_batches,
 )
 from quadframe.plans.workspace import job_dir, table
 from quadframe.sources import fs
@@ -86,6 +88,27 @@ def graph_add(spark: SparkSession, base: str) -> DataFrame:
     return layout.edges_with_terms()
 
 
+GRAPH_MERGE_BATCHES_SQL = q.with_store(f"""
+SELECT DISTINCT 'Resource' AS src_label, subject AS src_value,
+       CASE WHEN flavor = 1 THEN 'Resource' ELSE 'Literal' END AS dst_label, object AS dst_value,
+       predicate, context
+FROM (SELECT * FROM s UNION
+      SELECT flavor, coalesce(graph, 'urn:graph:default'), subject, predicate, object
+      FROM triple_batches WHERE ({q.reason(context=None)}) IS NULL)
+""")
+
+
+def graph_merge_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the submitted graphs into the store's property graph: each valid
+    triple under its graph's context (or the default), creating only the
+    nodes and edges that are missing. Skipped triples are written, with their
+    reason, to a report. Edges are shown with their endpoint terms."""
+    good, skipped = ing.split_triples(triple_batches(spark, base))
+    skipped.write.mode("errorifexists").parquet(fs.join(job_dir(spark, "graph-merge"), "skipped"))
+    layout = gr.GraphLayout.of(store_from_dump(spark, base)).add(good)
+    return layout.edges_with_terms()
+
+
 GRAPH_REMOVE_SQL = q.with_store(f"""
 , {_NODES_OF_S}
 SELECT (SELECT count(*) FROM n) AS n_nodes,

@@ -61,7 +61,7 @@ ODD = ["ingest_quad_dump", "quarantine_quad_dump", "validate_quads", "distinct_q
        "contains_quads", "add_quads", "upsert_quads", "remove_quads", "merge_graph_batches",
        "apply_change_log", "change_log_redeliveries", "import_graph_layout", "import_entities",
        "count_patterns_batch", "encode_quads", "graph_contains_quads", "entity_contains_quads",
-       "graph_count_pattern", "entity_count"]
+       "graph_count_pattern", "entity_count", "graph_merge_batches"]
 
 
 @pytest.mark.parametrize("name", ODD)
