@@ -53,7 +53,7 @@ def features(text: str) -> np.ndarray:
     return np.sqrt(counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
+def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
     """Weights and intercept of a linear SVM with squared hinge loss, by accelerated gradient descent."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
@@ -105,7 +105,7 @@ class LanguageModel:
         return language, min(sure, closer)
 
 
-def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 250) -> LanguageModel:
     """Learns from ``text`` and ``lang``; ``doc_id`` only picks the sample, evenly over all rows."""
     labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
