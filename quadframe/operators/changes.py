@@ -1,8 +1,8 @@
 """Ordered logs of add and remove calls.
 
 For each quad the call with the highest ``seq`` decides; at an equal ``seq`` a
-remove beats an add. The decision is ``max(struct(seq, is_remove))`` per quad,
-an ordinary partial aggregate, so redeliveries, arrival order and row order
+remove beats an add. The decision compares the highest ``seq`` of all calls with
+that of the removes, an ordinary partial aggregate, so redeliveries, arrival order and row order
 cannot change the result and a hot quad never piles up in one task.
 """
 
@@ -29,10 +29,10 @@ def decide(changes: DataFrame) -> DataFrame:
     """Per quad: the deciding ``seq`` and ``op`` (rows with another op are ignored)."""
     calls = changes.where(F.col("op").isin(ADD, REMOVE))
     return (calls.groupBy(*KEY)
-            .agg(F.max(F.struct(F.col("seq"), (F.col("op") == REMOVE).alias("is_remove")))
-                 .alias("_d"))
-            .select(*KEY, F.col("_d.seq").alias("seq"),
-                    F.when(F.col("_d.is_remove"), F.lit(REMOVE)).otherwise(F.lit(ADD)).alias("op")))
+            .agg(F.max("seq").alias("seq"),
+                 F.max(F.when(F.col("op") == REMOVE, F.col("seq"))).alias("_removed"))
+            .select(*KEY, "seq", F.when(F.col("_removed").eqNullSafe(F.col("seq")), F.lit(REMOVE))
+                    .otherwise(F.lit(ADD)).alias("op")))
 
 
 def apply_decisions(store: DataFrame, decided: DataFrame) -> DataFrame:

@@ -74,37 +74,24 @@ def _expand(store: DataFrame, shapes: list[int]) -> DataFrame:
     return store.select(F.explode(F.array(*variants)).alias("_v")).select("_v.*")
 
 
-def count_patterns(store: DataFrame, patterns: DataFrame,
-                   broadcast_limit: int = 100_000,
-                   broadcast_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+def count_patterns(store: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per pattern: ``pattern_id`` and ``n``, the number of matching
     quads, in one pass over the store.
 
     Each quad is expanded once per pattern shape in use (at most 16: the o
     and l shapes share one), and the matches are counted per (shape, bound
     terms) before they meet the patterns, so the join never sees more rows
-    than there are distinct lookups. When the pattern table is small (at most
-    ``broadcast_limit`` patterns whose bound terms hold at most
-    ``broadcast_bytes`` bytes, both measured before anything is broadcast)
-    its lookups are broadcast and filter the expanded quads inside each task,
-    so only quads that some pattern wants are aggregated and shuffled; beyond
-    that size both sides are aggregated and shuffle-joined. A pattern binding
+    than there are distinct lookups. Quads that no pattern wants are dropped by
+    a semi join first; where the patterns are few, Spark broadcasts them and the
+    quads stay in their tasks. A pattern binding
     both o and l gets a null ``n``; a pattern without a match gets 0.
     """
     keyed = _pattern_keys(patterns)
-    term_bytes = sum(F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint")
-                     for c in ("k_context", "k_subject", "k_predicate", "k_object"))
-    # At most 16 (shape, count, bytes) rows come back: a bounded look at the
-    # patterns that also sizes what a broadcast would carry.
-    in_use = (keyed.where("valid").groupBy("shape")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(term_bytes).alias("bytes")).collect())
-    shapes = sorted(r["shape"] for r in in_use)
-    total = sum(r["n"] for r in in_use)
-    size = sum(r["bytes"] or 0 for r in in_use)
+    # At most 16 shapes come back. Without a valid pattern any one will do: nothing matches it.
+    shapes = sorted(r["shape"] for r in keyed.where("valid").select("shape").distinct().collect()) or [0]
     lookups = keyed.where("valid").select(*_LOOKUP).distinct()
     expanded = _expand(store.select(*KEY), shapes)
-    if total <= broadcast_limit and size <= broadcast_bytes:
-        expanded = expanded.join(F.broadcast(lookups), _null_safe(expanded, lookups), "left_semi")
+    expanded = expanded.join(lookups, _null_safe(expanded, lookups), "left_semi")
     counts = expanded.groupBy(*_LOOKUP).agg(F.count(F.lit(1)).alias("n"))
     joined = keyed.join(counts, _null_safe(keyed, counts), "left")
     return joined.select(
@@ -129,7 +116,10 @@ def analyze(store: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in TERMS
     ])).alias("_t")).select("_t.*")
     per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("k"))
-    return (per_value.groupBy("column")
-            .agg(F.sum("k").cast("bigint").alias("n_rows"),
-                 F.count("value").cast("bigint").alias("n_distinct"),
-                 F.max(F.length("value")).cast("int").alias("max_len")))
+    found = (per_value.groupBy("column")
+             .agg(F.sum("k").cast("bigint").alias("n_rows"),
+                  F.count("value").cast("bigint").alias("n_distinct"),
+                  F.max(F.length("value")).cast("int").alias("max_len")))
+    # An empty store has its four rows too.
+    names = store.sparkSession.createDataFrame([(c,) for c in TERMS], "column STRING")
+    return names.join(found, "column", "left").fillna(0, ["n_rows", "n_distinct"])

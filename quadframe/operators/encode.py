@@ -10,7 +10,7 @@ deduplication and the check, and repeats are merged in each task first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.functions.ids import id64, quad_id, term_id_columns
@@ -26,10 +26,14 @@ def with_quad_ids(quads: DataFrame, id_name: str = "quad_id") -> DataFrame:
     keyed = quads.select(*KEY).withColumn(id_name, quad_id())
     grouped = keyed.groupBy(id_name).agg(F.min(F.struct(*KEY)).alias("_lo"),
                                          F.max(F.struct(*KEY)).alias("_hi"))
-    checked = F.when(F.col("_lo") != F.col("_hi"),
-                     F.raise_error(F.lit(COLLISION_MESSAGE))).otherwise(F.col(id_name))
-    return grouped.select(*[F.col("_lo")[c].alias(c) for c in KEY],
-                          checked.cast("bigint").alias(id_name))
+    return (grouped.where(unless(F.col("_lo") != F.col("_hi"), COLLISION_MESSAGE))
+            .select(*[F.col("_lo")[c].alias(c) for c in KEY], id_name))
+
+
+def unless(broken: Column, message: str) -> Column:
+    """A condition that holds for every row and fails the job on a ``broken``
+    one. As a filter it stays in the plan whatever columns are read later."""
+    return F.when(broken, F.raise_error(F.lit(message)).cast("boolean")).otherwise(F.lit(True))
 
 
 def encode(quads: DataFrame) -> DataFrame:

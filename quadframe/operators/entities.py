@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadframe.functions.ids import quad_id
-from quadframe.operators.encode import COLLISION_MESSAGE, with_quad_ids
+from quadframe.operators.encode import COLLISION_MESSAGE, unless, with_quad_ids
 from quadframe.operators.pattern import Pattern
 from quadframe.schema import KEY
 
@@ -74,12 +74,13 @@ def change_actions(store: DataFrame, decided: DataFrame, partitions: int = 1) ->
     # An upserted quad is not stored, so a stored quad with its id is another
     # quad: writing it would replace that entity. Such a collision fails the
     # job, as it does when the store itself is exported.
-    taken = (store.select(quad_id().alias("quad_id"))
-             .join(acts.where(F.col("action") == UPSERT).select("quad_id"), "quad_id", "left_semi")
-             .distinct().withColumn("_taken", F.lit(True)))
-    checked = acts.join(taken, "quad_id", "left").withColumn(
-        "quad_id", F.when(F.col("_taken") & (F.col("action") == UPSERT),
-                          F.raise_error(F.lit(COLLISION_MESSAGE))).otherwise(F.col("quad_id")))
+    # The same goes for two upserted quads with one id.
+    upserts = acts.where(F.col("action") == UPSERT).select("quad_id")
+    twice = upserts.groupBy("quad_id").count().where("count > 1").select("quad_id")
+    taken = (store.select(quad_id().alias("quad_id")).join(upserts, "quad_id", "left_semi")
+             .unionByName(twice).distinct().withColumn("_taken", F.lit(True)))
+    clash = F.coalesce(F.col("_taken"), F.lit(False)) & (F.col("action") == UPSERT)
+    checked = acts.join(taken, "quad_id", "left").where(unless(clash, COLLISION_MESSAGE))
     return checked.select(*_entity_columns(partitions, ("action",)))
 
 

@@ -82,20 +82,12 @@ def edge_condition(pat: Pattern) -> Column:
     return out
 
 
-# An add names each table twice (the union and the anti join that finds what
-# is missing), so chained adds double the plan; past this many copies of the
-# starting tables the layout is checkpointed.
-MAX_PLAN_COPIES = 64
-
-
 @dataclass(frozen=True)
 class GraphLayout:
     """Nodes (node_id, label, value) and edges (src, dst, predicate, context)."""
 
     nodes: DataFrame
     edges: DataFrame
-    # How many times the plans name the tables they started from.
-    copies: int = 1
 
     def checkpoint(self) -> "GraphLayout":
         """The same layout with its lineage cut: both tables computed once and
@@ -114,13 +106,8 @@ class GraphLayout:
     def add(self, quads: DataFrame) -> "GraphLayout":
         """Add quads, creating only the nodes and edges that are missing."""
         other = GraphLayout.of(quads)
-        new_nodes = other.nodes.join(self.nodes.select("label", "value"), ["label", "value"],
-                                     "left_anti")
-        new_edges = other.edges.join(self.edges, ["src", "dst", "predicate", "context"],
-                                     "left_anti")
-        out = GraphLayout(self.nodes.unionByName(new_nodes), self.edges.unionByName(new_edges),
-                          self.copies * 2)
-        return out.checkpoint() if out.copies > MAX_PLAN_COPIES else out
+        return GraphLayout(self.nodes.unionByName(other.nodes).distinct(),
+                           self.edges.unionByName(other.edges).distinct())
 
     def remove(self, pat: Pattern) -> "GraphLayout":
         """Delete matching edges and keep every node; the empty pattern
@@ -128,7 +115,7 @@ class GraphLayout:
         if pat.is_empty:
             return self.clear()
         keep = ~F.coalesce(edge_condition(pat), F.lit(False))
-        return GraphLayout(self.nodes, self.edges.where(keep), self.copies)
+        return GraphLayout(self.nodes, self.edges.where(keep))
 
     def clear(self) -> "GraphLayout":
         return GraphLayout(self.nodes.limit(0), self.edges.limit(0))
@@ -192,15 +179,13 @@ def import_graph_among(nodes: DataFrame, edges: DataFrame, quads: DataFrame) ->
 
 def dangling_edges(nodes: DataFrame, edges: DataFrame, id_col: str = "edge_id") -> DataFrame:
     """Edges whose ``src``, ``dst`` or ``both`` endpoints are not nodes."""
-    ids = nodes.select("node_id").distinct()
-    s = ids.select(F.col("node_id").alias("src"), F.lit(True).alias("_src_ok"))
-    d = ids.select(F.col("node_id").alias("dst"), F.lit(True).alias("_dst_ok"))
-    e = edges.select(id_col, "src", "dst").join(s, "src", "left").join(d, "dst", "left")
-    src_missing = F.col("_src_ok").isNull()
-    dst_missing = F.col("_dst_ok").isNull()
-    missing = (F.when(src_missing & dst_missing, F.lit("both"))
-               .when(src_missing, F.lit("src")).when(dst_missing, F.lit("dst")))
-    return e.select(id_col, missing.alias("missing")).where(F.col("missing").isNotNull())
+    # Nodes are not made distinct first: an anti join needs no such step, and
+    # without it Spark can split the edges of a hub over several tasks.
+    ends = [edges.select(id_col, F.col(end).alias("node_id"), F.lit(end).alias("missing"))
+            .join(nodes.select("node_id"), "node_id", "left_anti") for end in ("src", "dst")]
+    both = F.countDistinct("missing") == 2
+    return (ends[0].unionByName(ends[1]).groupBy(id_col)
+            .agg(F.when(both, F.lit("both")).otherwise(F.min("missing")).alias("missing")))
 
 
 def duplicate_nodes(nodes: DataFrame) -> DataFrame:

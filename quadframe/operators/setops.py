@@ -40,10 +40,10 @@ def add_quads(store: DataFrame, new: DataFrame) -> DataFrame:
 
     Quads with a null term are not quads and are ignored. Adding a present
     quad changes nothing, and adding the same table twice gives the same
-    store. The store's own rows are kept as they are.
+    store. The plan names both sides once, and Spark merges the unions of
+    chained adds under one ``distinct``.
     """
-    incoming = new.select(*KEY).where(no_null_terms(new)).distinct()
-    return store.select(*KEY).unionByName(absent_from(incoming, store))
+    return store.select(*KEY).unionByName(new.select(*KEY).where(no_null_terms(new))).distinct()
 
 
 def absent_from(incoming: DataFrame, store: DataFrame) -> DataFrame:
@@ -80,6 +80,8 @@ def upsert_quads(store: DataFrame, new: DataFrame, key: list[str] | None = None)
     def best(df):
         if not rest:
             return df.select(*KEY).distinct()
+        if rest == ["flavor"]:
+            return df.groupBy(*key).agg(F.max("flavor").alias("flavor")).select(*KEY)
         # max over a struct led by flavor picks the higher flavor per key.
         return (df.groupBy(*key)
                 .agg(F.max(F.struct(*rest)).alias("_best"))

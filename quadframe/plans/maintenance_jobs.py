@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframe.errors import QuadStoreError
+from quadframe.functions.ids import quad_id
 from quadframe.operators import counts as cnt
 from quadframe.operators import ingest as ing
 from quadframe.plans import oracle_sql as q
-from quadframe.plans.store_jobs import CORE, HUB3, entity_quads, raw_quads, store_from_dump
+from quadframe.plans.store_jobs import CONTAINS_QUADS_SQL, CORE, HUB3, entity_quads, raw_quads, store_from_dump
 from quadframe.plans.workspace import job_dir, table
-from quadframe.schema import STORED
+from quadframe.schema import KEY, STORED
 from quadframe.sources import fs
 from quadframe.sources import raw as rd
 from quadframe.sources.folder import StoreFolder
@@ -76,6 +77,39 @@ def store_append(spark: SparkSession, base: str) -> DataFrame:
     return folder.scan()
 
 
+SAVED_CONTAINS_QUADS_SQL = CONTAINS_QUADS_SQL
+
+
+def saved_contains_quads(spark: SparkSession, base: str) -> DataFrame:
+    """Test every probe quad against the saved store: its stored quad ids find
+    the candidates, the terms and the flavor decide."""
+    folder = _folder(spark, "contains")
+    folder.save(store_from_dump(spark, base))
+    probes = spark.read.parquet(table(base, "quad_probes")).select("probe_id", *KEY, quad_id().alias("quad_id"))
+    match = ["quad_id", *KEY]
+    hits = (folder.read_stored().select(*match).join(probes.select(*match).distinct(), match, "left_semi")
+            .withColumn("found", F.lit(True)))
+    return probes.join(hits, match, "left").select("probe_id", F.coalesce("found", F.lit(False)).alias("found"))
+
+
+SAVED_REMOVE_QUADS_SQL = q.with_store("""
+SELECT * FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM quad_probes p WHERE p.flavor = s.flavor AND p.context = s.context AND p.subject = s.subject
+  AND p.predicate = s.predicate AND p.object = s.object)
+UNION SELECT flavor, context, subject, predicate, object FROM stored_quads
+""")
+
+
+def saved_remove_quads(spark: SparkSession, base: str) -> DataFrame:
+    """Remove the probe quads from the saved store, writing only the removals,
+    then append the relational export's quads."""
+    folder = _folder(spark, "remove")
+    folder.save(store_from_dump(spark, base))
+    folder.remove(spark.read.parquet(table(base, "quad_probes")))
+    folder.append(rd.stored_to_quads(spark.read.parquet(table(base, "stored_quads"))))
+    return folder.scan()
+
+
 APPEND_QUAD_DUMP_SQL = q.with_store("""
 SELECT * FROM s UNION SELECT f, c, s, p, o FROM table_entities
 """)

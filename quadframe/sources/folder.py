@@ -9,17 +9,25 @@ files to the current version and writes only quads not yet stored, so a
 retried or repeated append adds nothing. Nothing is ever deleted: older
 versions stay until their owner removes them (see :meth:`older_versions`).
 
+``add_delta`` and ``remove`` write only the quads they are given, beside the
+version, as ``<path>/v00000001-00000001-add-<tag>/``. Readers apply a version's
+deltas in order, the last one that names a quad deciding; compaction and
+clustering fold them into the next version.
+
 There is one writer at a time and no transaction log.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframe.operators import counts as _counts
+from quadframe.operators.changes import ADD, REMOVE, decide
 from quadframe.operators.encode import encode_unchecked
 from quadframe.operators.setops import absent_from, no_null_terms
 from quadframe.schema import KEY, STORED
@@ -27,6 +35,7 @@ from quadframe.sources import fs
 from quadframe.store import QuadStore
 
 _VERSION = re.compile(r"^v(\d{8})$")
+_DELTA = re.compile(r"^v(\d{8})-(\d{8})-(add|remove)-[0-9a-f]+$")
 
 # The seven access paths of a quad table, each with the columns that serve it.
 ACCESS_PATHS = {
@@ -57,8 +66,9 @@ _WRITE_OPTIONS = {
     # Spark's committer writes _SUCCESS last; a version without it is ignored.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "compression": "zstd",
-    **{f"parquet.bloom.filter.enabled#{c}": "true" for c in BLOOM_COLUMNS},
 }
+# Filters take megabytes whatever the rows, so only full rewrites carry them.
+_BLOOM_OPTIONS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in BLOOM_COLUMNS}
 
 
 class StoreFolder:
@@ -111,7 +121,21 @@ class StoreFolder:
         n = self.current() if version is None else version
         if n is None:
             return self.spark.createDataFrame([], STORED)
-        return self.spark.read.schema(STORED).parquet(self._version_path(n))
+        stored = self.spark.read.schema(STORED).parquet(self._version_path(n))
+        deltas = [self.spark.read.schema(STORED).parquet(path)
+                  .select(*KEY, F.lit(seq).alias("seq"), F.lit(op).alias("op")) for seq, op, path in self._deltas(n)]
+        if not deltas:
+            return stored
+        decided = decide(reduce(DataFrame.unionByName, deltas))
+        added = encode_unchecked(decided.where(F.col("op") == ADD))
+        return stored.join(decided.select(*KEY), KEY, "left_anti").select(*stored.columns).unionByName(added)
+
+    def _deltas(self, version: int) -> list[tuple[int, str, str]]:
+        """(order, add or remove, path) of a version's complete deltas."""
+        names = sorted((m for m in map(_DELTA.match, fs.list_dirs(self.spark, self.path))
+                        if m and int(m[1]) == version), key=lambda m: m[0])
+        return [(int(m[2]), m[3], fs.join(self.path, m[0])) for m in names
+                if fs.exists(self.spark, fs.join(self.path, m[0], "_SUCCESS"))]
 
     def open(self, version: int | None = None) -> QuadStore:
         """The saved store; patterns on it also compare the stored term ids."""
@@ -122,9 +146,9 @@ class StoreFolder:
         return self.read_stored().select(*KEY)
 
     # -- writing ------------------------------------------------------------
-    def _write(self, stored: DataFrame, target: str, mode: str) -> None:
+    def _write(self, stored: DataFrame, target: str, mode: str, indexed: bool = False) -> None:
         w = stored.write.mode(mode)
-        for k, v in _WRITE_OPTIONS.items():
+        for k, v in (_WRITE_OPTIONS | (_BLOOM_OPTIONS if indexed else {})).items():
             w = w.option(k, v)
         w.parquet(target)
 
@@ -154,10 +178,31 @@ class StoreFolder:
         if cur is None:
             return self.save(incoming)
         missing = absent_from(incoming, self.read_stored(cur))
+        if self._deltas(cur):  # an earlier removal must not hide what is added now
+            self._write_delta(missing, ADD)
+            return cur
         self._write(encode_unchecked(missing).sortWithinPartitions(*DEFAULT_ORDER),
                     self._version_path(cur), "append")
         return cur
 
+    def _write_delta(self, quads: DataFrame, op: str) -> None:
+        cur = self.current()
+        if cur is None:
+            cur = self.clear()
+        last = max((int(m[2]) for m in map(_DELTA.match, fs.list_dirs(self.spark, self.path))
+                    if m and int(m[1]) == cur), default=0)
+        name = f"v{cur:08d}-{last + 1:08d}-{op}-{uuid.uuid4().hex[:12]}"
+        self._write(encode_unchecked(quads.select(*KEY)), fs.join(self.path, name), "errorifexists")
+
+    def add_delta(self, quads: DataFrame) -> None:
+        """Add quads without reading the store; repeats are collapsed on reading."""
+        self._write_delta(quads.where(no_null_terms(quads)), ADD)
+
+    def remove(self, quads: DataFrame) -> None:
+        """Remove exact quads without rewriting the store. Absent quads and rows
+        with a null term remove nothing; a failed removal changes nothing."""
+        self._write_delta(quads.where(no_null_terms(quads)).select(*KEY).distinct(), REMOVE)
+
     def clear(self) -> int:
         """Save an empty version: the store stays usable with its schema."""
         return self.save(self.spark.createDataFrame([], STORED).select(*KEY))
@@ -176,7 +221,7 @@ class StoreFolder:
         files = files or self.target_files()
         stored = self.read_stored().coalesce(int(files)).sortWithinPartitions(*DEFAULT_ORDER)
         n = self._next()
-        self._write(stored, self._version_path(n), "errorifexists")
+        self._write(stored, self._version_path(n), "errorifexists", indexed=True)
         return n
 
     def cluster(self, by: str, files: int | None = None) -> int:
@@ -198,7 +243,7 @@ class StoreFolder:
         stored = (self.read_stored().repartitionByRange(int(files), *[F.col(c) for c in order])
                   .sortWithinPartitions(*order))
         n = self._next()
-        self._write(stored, self._version_path(n), "errorifexists")
+        self._write(stored, self._version_path(n), "errorifexists", indexed=True)
         return n
 
     def analyze(self) -> DataFrame:

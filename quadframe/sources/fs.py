@@ -3,8 +3,6 @@ work on any file system Spark can write (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 
@@ -15,44 +13,30 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        fs, p = _fs(spark, path)
-        return bool(fs.exists(p))
-    except AttributeError:
-        return os.path.exists(path)
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    try:
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    except AttributeError:
-        if not os.path.isdir(path):
-            return []
-        return [n for n in os.listdir(path) if os.path.isdir(os.path.join(path, n))]
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files directly in ``path`` (hidden ones excluded)."""
-    try:
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
-    except AttributeError:
-        names = [n for n in os.listdir(path) if os.path.isfile(os.path.join(path, n))]
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
     return [n for n in names if not n.startswith(("_", "."))]
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
-    try:
-        fs, p = _fs(spark, path)
-        fs.mkdirs(p)
-    except AttributeError:
-        os.makedirs(path, exist_ok=True)
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
 
 
 def join(base: str, *parts: str) -> str:
@@ -61,11 +45,5 @@ def join(base: str, *parts: str) -> str:
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes under ``path`` (0 when it does not exist)."""
-    try:
-        fs, p = _fs(spark, path)
-        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-    except AttributeError:
-        total = 0
-        for root, _, files in os.walk(path):
-            total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
-        return total
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0

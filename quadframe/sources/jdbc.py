@@ -182,13 +182,19 @@ class JdbcQuadTable:
         """All rows in stored layout, read in ``partitions`` parallel splits
         of the quad-id range; columns matched by name ignoring case."""
         n = int(partitions or self.spark.sparkContext.defaultParallelism)
-        raw = self.spark.read.jdbc(self.url, self.table, column=self.id_column, lowerBound=MIN_ID,
+        raw = self.spark.read.jdbc(self.url, self._quote(self.table), column=self.id_column, lowerBound=MIN_ID,
                                    upperBound=MAX_ID, numPartitions=n, properties=self.props)
         return rd.map_stored_columns(raw)
 
     def select(self, c=None, s=None, p=None, o=None, l=None, partitions: int | None = None) -> DataFrame:
+        """Quads matching the pattern. The database filters first; since some
+        databases ignore case or trailing spaces, Spark compares the terms again."""
         pat = Pattern(c, s, p, o, l)
-        return self.read_stored(partitions).where(pat.condition()).select(*KEY).distinct()
+        found = self.read_stored(partitions).where(pat.condition())
+        exact = {f"_{t}": F.concat(t, F.lit("")) for t in TERMS}  # computed, so not left to the database
+        return (found.withColumns(exact)
+                .where(pat.condition(context="_context", subject="_subject", predicate="_predicate", obj="_object"))
+                .select(*KEY).distinct())
 
     # writes
     def create_if_missing(self) -> None:
@@ -196,13 +202,11 @@ class JdbcQuadTable:
             for sql in create_table_sql(self.table, self._quote, self.text_type):
                 self._run(sql)
 
-    def check_ids(self, sample: int = 1000) -> None:
-        """Refuse a table whose ids another store made. The first ``sample``
-        rows are enough: a table's ids all come from one hash. The test runs
-        in Spark on the mapped columns; only its yes or no reaches the driver."""
-        stored = rd.map_stored_columns(
-            self.spark.read.jdbc(self.url, self.table, properties=self.props))
-        if not stored.limit(sample).where(~ids_match()).isEmpty():
+    def check_ids(self) -> None:
+        """Refuse a table in which any row's ids were made by another store. The
+        test runs in Spark on the mapped columns, in parallel over the ids; only
+        its yes or no reaches the driver."""
+        if not self.read_stored().where(~ids_match()).isEmpty():
             raise QuadStoreError(f"table {self.table!r} holds ids made by another store; "
                                  "merging would duplicate its quads, so it is refused")
 
@@ -211,7 +215,7 @@ class JdbcQuadTable:
         (stored.select(*STORED_COLUMNS).write
          .option("createTableColumnTypes",
                  ", ".join(f"{c} {self.text_type}" for c in ("context", "subject", "predicate", "object")))
-         .jdbc(self.url, name, mode="errorifexists", properties=self.props))
+         .jdbc(self.url, self._quote(name), mode="errorifexists", properties=self.props))
         return name
 
     def merge(self, quads: DataFrame) -> None:

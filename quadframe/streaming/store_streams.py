@@ -4,16 +4,15 @@ All three run ``foreachBatch`` with a checkpoint, so a stopped query restarts
 where it left off, and each is written so that a micro-batch Spark replays
 after a failure has no further effect:
 
-* :func:`start_add_stream` appends each batch's quads to a store folder; the
-  append writes only quads not yet stored, so the store itself removes repeats
-  and no watermark or streaming state is needed.
+* :func:`start_add_stream` writes each batch's quads as a delta of a store
+  folder, at the cost of the batch alone; the store collapses repeats when it
+  is read and folds the deltas in when it is compacted.
 * :func:`start_ingest_stream` does the same for raw records, after validating
-  them; rejected records go to a quarantine table keyed on ``rec_id`` that a
-  replay cannot fill twice.
+  them; rejected records go to a quarantine folder, which
+  :func:`quarantined` reads as one row per record however often it came.
 * :func:`start_change_stream` applies ordered add and remove calls that may
   arrive late or twice. Each batch's per-quad decision (the call with the
-  highest ``seq``, a remove winning a tie) is written once per batch id to a
-  decision log. Taking the maximum is associative, commutative and
+  highest ``seq``, a remove winning a tie) is written to a decision log. Taking the maximum is associative, commutative and
   idempotent, so the store, :func:`store_with_changes`, equals the batch
   result whatever the arrival order, batch boundaries or replays, and a late
   call with a lower ``seq`` never overrides a higher one. The log grows with
@@ -36,7 +35,7 @@ from quadframe.schema import KEY
 from quadframe.sources import fs
 from quadframe.sources.folder import StoreFolder
 
-_BATCH = re.compile(r"^b(\d{12})-[0-9a-f]+$")
+_BATCH = re.compile(r"^b-[0-9a-f]+$")
 _SNAP = re.compile(r"^snap(\d{12})-[0-9a-f]+$")
 
 DECISIONS = "flavor INT, context STRING, subject STRING, predicate STRING, object STRING, " \
@@ -60,33 +59,28 @@ def start_add_stream(quads: DataFrame, folder: StoreFolder, checkpoint: str,
     processes what is available now and stops.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        folder.append(df.select(*KEY))
+        folder.add_delta(df)
 
     return _start(quads, batch, checkpoint, trigger, "add-quads")
 
 
 # -- raw records -----------------------------------------------------------------
 
-def quarantine_append(spark: SparkSession, path: str, rejected: DataFrame) -> None:
-    """Add rejected records not yet in the quarantine table at ``path``."""
-    have = _read_or_empty(spark, path, QUARANTINE)
-    new = rejected.select("rec_id", "reason").join(have.select("rec_id"), "rec_id", "left_anti")
-    new.write.mode("append").parquet(path)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if fs.list_files(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Every rejected record once, with the first rule it breaks."""
+    if not fs.list_files(spark, path):
+        return spark.createDataFrame([], QUARANTINE)
+    return spark.read.schema(QUARANTINE).parquet(path).distinct()
 
 
 def ingest_batch(raw: DataFrame, folder: StoreFolder, quarantine: str) -> None:
-    """Load one batch of raw records: valid quads into the store (only those
-    not yet stored), rejected records into quarantine (only new ones)."""
+    """Load one batch of raw records: valid quads into the store, rejected
+    records into quarantine. Loading a batch again changes nothing."""
     tagged = ing.with_reason(raw).persist()
     try:
-        quarantine_append(folder.spark, quarantine, tagged.where(F.col("reason").isNotNull()))
-        folder.append(ing.valid_quads(tagged.drop("reason")))
+        (tagged.where(F.col("reason").isNotNull()).select("rec_id", "reason")
+         .write.mode("append").parquet(quarantine))
+        folder.add_delta(ing.valid_quads(tagged.drop("reason")))
     finally:
         tagged.unpersist()
 
@@ -103,71 +97,68 @@ def start_ingest_stream(raw: DataFrame, folder: StoreFolder, quarantine: str, ch
 # -- change calls ----------------------------------------------------------------
 
 class DecisionLog:
-    """Per-batch decisions of a change stream, in ``<path>/b<batch id>-<tag>/``
-    folders, plus snapshots ``<path>/snap<batch id>-<tag>/`` that fold every
-    batch up to that id. A folder counts once it has ``_SUCCESS``."""
+    """Decisions of one or more change streams, a folder for each micro-batch:
+    ``<path>/b-<tag>/``. Snapshots, ``<path>/snap<number>-<tag>/``, fold folders
+    together and list them in ``<path>/covers<number>-<tag>/``, written first. A
+    folder counts once it has ``_SUCCESS``. Every micro-batch is recorded, also
+    a replayed one: the highest call decides, so a repeat changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         fs.mkdirs(spark, self.path)
 
-    def _complete(self, pattern: re.Pattern, wanted=lambda n: True) -> list[tuple[int, str]]:
-        """Complete folders of one kind whose id passes ``wanted``. One
-        listing of the log folder; the ``_SUCCESS`` marker is looked up only
-        for the folders that pass, so the cost per micro-batch does not grow
-        with the number of batches recorded."""
-        out = []
-        for name in fs.list_dirs(self.spark, self.path):
-            m = pattern.match(name)
-            if m and wanted(int(m.group(1))) and fs.exists(
-                    self.spark, fs.join(self.path, name, "_SUCCESS")):
-                out.append((int(m.group(1)), fs.join(self.path, name)))
-        return sorted(out)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return bool(self._complete(_BATCH, lambda n: n == batch_id))
-
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's decisions, unless that batch id is already
-        recorded (a replay). A folder left without ``_SUCCESS`` by a failed
-        attempt is ignored; the retry writes a new one."""
-        if self.has_batch(batch_id):
-            return
-        target = fs.join(self.path, f"b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    def write_batch(self, changes: DataFrame) -> None:
+        """Record one micro-batch's decisions."""
+        target = fs.join(self.path, f"b-{uuid.uuid4().hex}")
         ch.decide(changes).select(*KEY, "seq", "op").write.mode("errorifexists").parquet(target)
 
+    def _complete(self, name: str) -> bool:
+        return fs.exists(self.spark, fs.join(self.path, name, "_SUCCESS"))
+
+    def _parts(self) -> tuple[int, str | None, list[str]]:
+        """Number and name of the newest snapshot, and the batches it does not cover."""
+        names = fs.list_dirs(self.spark, self.path)
+        snaps = sorted((n for n in names if _SNAP.match(n) and self._complete(n)), reverse=True)
+        covered: set[str] = set()
+        if snaps:
+            listed = self.spark.read.text(fs.join(self.path, snaps[0].replace("snap", "covers", 1)))
+            covered = {r[0] for r in listed.collect()}  # names of folders, not of quads
+        later = [n for n in names if _BATCH.match(n) and n not in covered and self._complete(n)]
+        return (int(_SNAP.match(snaps[0])[1]), snaps[0], later) if snaps else (0, None, later)
+
     def decisions(self) -> DataFrame:
         """Per quad: the deciding ``seq`` and ``op`` over every recorded call."""
-        snaps = self._complete(_SNAP)
-        upto, paths = -1, []
-        if snaps:
-            upto, snap = snaps[-1]
-            paths.append(snap)
-        paths += [p for _, p in self._complete(_BATCH, lambda n: n > upto)]
+        return self._decisions(*self._parts()[1:])
+
+    def _decisions(self, snap: str | None, later: list[str]) -> DataFrame:
+        paths = [fs.join(self.path, n) for n in [*([snap] if snap else []), *later]]
         if not paths:
             return self.spark.createDataFrame([], DECISIONS)
         return ch.decide(self.spark.read.schema(DECISIONS).parquet(*paths))
 
-    def compact(self) -> int | None:
-        """Fold the newest snapshot and later batches into a new snapshot;
-        returns the batch id it covers. Older folders stay for their owner
-        to delete."""
-        snaps = self._complete(_SNAP)
-        last_snap = snaps[-1][0] if snaps else -1
-        batches = self._complete(_BATCH, lambda n: n > last_snap)
-        if not batches:
-            return last_snap if snaps else None
-        upto = batches[-1][0]
-        target = fs.join(self.path, f"snap{upto:012d}-{uuid.uuid4().hex[:12]}")
-        self.decisions().write.mode("errorifexists").parquet(target)
-        return upto
+    def compact(self) -> int:
+        """Fold the newest snapshot and the batches since into a new snapshot;
+        returns its number, or that of the newest one when nothing is new.
+        Older folders stay for their owner to delete."""
+        number, snap, later = self._parts()
+        if not later:
+            return number
+        tag = f"{number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        folded = [n for n in fs.list_dirs(self.spark, self.path) if _BATCH.match(n)] if snap else later
+        if snap:
+            old = self.spark.read.text(fs.join(self.path, snap.replace("snap", "covers", 1)))
+            folded = sorted({r[0] for r in old.collect()} & set(folded) | set(later))
+        self.spark.createDataFrame([(n,) for n in folded], "value STRING").coalesce(1) \
+            .write.text(fs.join(self.path, f"covers{tag}"))
+        self._decisions(snap, later).write.mode("errorifexists").parquet(fs.join(self.path, f"snap{tag}"))
+        return number + 1
 
 
 def start_change_stream(changes: DataFrame, log: DecisionLog, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Record a stream of add and remove calls in ``log``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        log.write_batch(df, batch_id)
+        log.write_batch(df)
 
     return _start(changes, batch, checkpoint, trigger, "change-log")
 
@@ -177,5 +168,5 @@ def store_with_changes(base: DataFrame, log: DecisionLog) -> DataFrame:
     return ch.apply_decisions(base, log.decisions())
 
 
-def compact_decisions(log: DecisionLog) -> int | None:
+def compact_decisions(log: DecisionLog) -> int:
     return log.compact()

@@ -32,13 +32,17 @@ def _brute(pid, c, s, p, o, l):
                and (l is None or (q[0] == 2 and q[4] == l)))
 
 
-def test_broadcast_and_shuffle_plans_count_alike(spark):
+def test_pattern_counts_equal_a_plain_count(spark):
     store = quads(spark, STORE)
-    patterns = spark.createDataFrame(
-        PATTERNS, "pattern_id BIGINT, c STRING, s STRING, p STRING, o STRING, l STRING")
-    want = {row[0]: _brute(*row) for row in PATTERNS}
-    small = {r["pattern_id"]: r["n"] for r in cnt.count_patterns(store, patterns).collect()}
-    # a byte bound below the terms' size turns the broadcast off
-    big = {r["pattern_id"]: r["n"] for r in
-           cnt.count_patterns(store, patterns, broadcast_bytes=10).collect()}
-    assert small == want and big == want
+    kind = "pattern_id BIGINT, c STRING, s STRING, p STRING, o STRING, l STRING"
+    found = cnt.count_patterns(store, spark.createDataFrame(PATTERNS, kind))
+    assert {r["pattern_id"]: r["n"] for r in found.collect()} == {row[0]: _brute(*row) for row in PATTERNS}
+    # a table without a valid pattern, and one without any
+    invalid = spark.createDataFrame([(1, None, None, None, "a", "b")], kind)
+    assert [tuple(r) for r in cnt.count_patterns(store, invalid).collect()] == [(1, None)]
+    assert cnt.count_patterns(store, invalid.limit(0)).count() == 0
+
+
+def test_an_empty_store_has_statistics_for_each_term(spark):
+    rows = {r["column"]: tuple(r)[1:] for r in cnt.analyze(quads(spark, [])).collect()}
+    assert rows == {c: (0, 0, None) for c in ("context", "subject", "predicate", "object")}

@@ -13,8 +13,8 @@ from quadframe.sources.folder import StoreFolder
 def build(i):
     """Two quads for index i: a resource object and a literal object, each in
     its own context, so a pattern missing a condition would match more."""
-    return [(1, f"ex:ctx{i}", f"ex:subj{i}", f"ex:pred{i}", f"ex:obj{i}"),
-            (2, f"ex:ctx{i}", f"ex:subj{i}", f"ex:pred{i}", f"lit{i}@en")]
+    return [(1, f"shop:stock/{i}", f"shop:item/{i}", f"shop:has/{i}", f"shop:part/{i}"),
+            (2, f"shop:stock/{i}", f"shop:item/{i}", f"shop:has/{i}", f"label {i}@en")]
 
 
 @pytest.fixture(scope="module")
@@ -60,21 +60,21 @@ def test_remove_present_and_absent(spark, loaded):
 
 SHAPES = [
     # (pattern, index whose quads match)
-    (dict(c="ex:ctx10"), 2), (dict(s="ex:subj11"), 2), (dict(p="ex:pred12"), 2),
-    (dict(o="ex:obj13"), 1), (dict(l="lit14@en"), 1), (dict(c="ex:ctx15", s="ex:subj15"), 2),
-    (dict(c="ex:ctx16", p="ex:pred16"), 2), (dict(c="ex:ctx17", o="ex:obj17"), 1),
-    (dict(c="ex:ctx18", l="lit18@en"), 1), (dict(s="ex:subj19", p="ex:pred19"), 2),
-    (dict(s="ex:subj20", o="ex:obj20"), 1), (dict(s="ex:subj21", l="lit21@en"), 1),
-    (dict(p="ex:pred22", o="ex:obj22"), 1), (dict(p="ex:pred23", l="lit23@en"), 1),
-    (dict(c="ex:ctx24", s="ex:subj24", p="ex:pred24"), 2),
-    (dict(c="ex:ctx25", s="ex:subj25", o="ex:obj25"), 1),
-    (dict(c="ex:ctx26", s="ex:subj26", l="lit26@en"), 1),
-    (dict(c="ex:ctx27", p="ex:pred27", o="ex:obj27"), 1),
-    (dict(c="ex:ctx28", p="ex:pred28", l="lit28@en"), 1),
-    (dict(s="ex:subj29", p="ex:pred29", o="ex:obj29"), 1),
-    (dict(s="ex:subj30", p="ex:pred30", l="lit30@en"), 1),
-    (dict(c="ex:ctx31", s="ex:subj31", p="ex:pred31", o="ex:obj31"), 1),
-    (dict(c="ex:ctx32", s="ex:subj32", p="ex:pred32", l="lit32@en"), 1),
+    (dict(c="shop:stock/10"), 2), (dict(s="shop:item/11"), 2), (dict(p="shop:has/12"), 2),
+    (dict(o="shop:part/13"), 1), (dict(l="label 14@en"), 1), (dict(c="shop:stock/15", s="shop:item/15"), 2),
+    (dict(c="shop:stock/16", p="shop:has/16"), 2), (dict(c="shop:stock/17", o="shop:part/17"), 1),
+    (dict(c="shop:stock/18", l="label 18@en"), 1), (dict(s="shop:item/19", p="shop:has/19"), 2),
+    (dict(s="shop:item/20", o="shop:part/20"), 1), (dict(s="shop:item/21", l="label 21@en"), 1),
+    (dict(p="shop:has/22", o="shop:part/22"), 1), (dict(p="shop:has/23", l="label 23@en"), 1),
+    (dict(c="shop:stock/24", s="shop:item/24", p="shop:has/24"), 2),
+    (dict(c="shop:stock/25", s="shop:item/25", o="shop:part/25"), 1),
+    (dict(c="shop:stock/26", s="shop:item/26", l="label 26@en"), 1),
+    (dict(c="shop:stock/27", p="shop:has/27", o="shop:part/27"), 1),
+    (dict(c="shop:stock/28", p="shop:has/28", l="label 28@en"), 1),
+    (dict(s="shop:item/29", p="shop:has/29", o="shop:part/29"), 1),
+    (dict(s="shop:item/30", p="shop:has/30", l="label 30@en"), 1),
+    (dict(c="shop:stock/31", s="shop:item/31", p="shop:has/31", o="shop:part/31"), 1),
+    (dict(c="shop:stock/32", s="shop:item/32", p="shop:has/32", l="label 32@en"), 1),
 ]
 
 
@@ -108,19 +108,19 @@ def test_remove_shapes_in_sequence(spark, loaded):
 
 def test_contains_and_misses(spark, loaded):
     store, _ = loaded
-    assert store.contains(1, "ex:ctx5", "ex:subj5", "ex:pred5", "ex:obj5")
-    assert not store.contains(1, "ex:ctx6", "ex:subj5", "ex:pred5", "ex:obj5")
-    assert not store.contains(2, "ex:ctx5", "ex:subj5", "ex:pred5", "ex:obj5")
-    assert not store.contains(None, "ex:ctx5", "ex:subj5", "ex:pred5", "ex:obj5")
+    assert store.contains(1, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
+    assert not store.contains(1, "shop:stock/6", "shop:item/5", "shop:has/5", "shop:part/5")
+    assert not store.contains(2, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
+    assert not store.contains(None, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
     assert store.select(c="ex:nowhere").count() == 0
 
 
 def test_o_and_l_together_is_rejected(loaded):
     store, _ = loaded
     with pytest.raises(QuadStoreError):
-        store.select(o="ex:obj1", l="lit1@en")
+        store.select(o="shop:part/1", l="label 1@en")
     with pytest.raises(QuadStoreError):
-        store.remove_matching(o="ex:obj1", l="lit1@en")
+        store.remove_matching(o="shop:part/1", l="label 1@en")
 
 
 def test_save_compact_scan_and_remove_all(spark, loaded, tmp_folder):
@@ -130,61 +130,40 @@ def test_save_compact_scan_and_remove_all(spark, loaded, tmp_folder):
     folder.compact(files=1)
     assert len(folder.version_files()) == 1
     assert as_set(folder.scan()) == rows
-    assert folder.open().match(c="ex:ctx9").count() == 2
+    assert folder.open().match(c="shop:stock/9").count() == 2
     emptied = folder.open().remove_matching()
     assert emptied.count() == 0
     folder.save(emptied.df)
     assert folder.open().count() == 0
 
 
-def _script_quads(i, context):
-    return [(1, context, f"ex:subj{i}", f"ex:pred{i}", f"ex:obj{i}"),
-            (2, context, f"ex:subj{i}", f"ex:pred{i}", f"{i}")]
-
-
-def _bind(shape, i):
-    terms = {"c": f"ex:ctx{i}", "s": f"ex:subj{i}", "p": f"ex:pred{i}", "o": f"ex:obj{i}", "l": f"{i}"}
-    return {k: terms[k] for k in shape}
-
-
-# (shape, index, quads left) for the removals of the lifecycle script.
-REMOVALS = [("s", 250, 498), ("p", 249, 496), ("o", 248, 495), ("l", 247, 494), ("cs", 246, 492),
-            ("cp", 245, 490), ("co", 244, 489), ("cl", 243, 488), ("csp", 242, 486), ("cso", 241, 485),
-            ("csl", 240, 484), ("cspo", 239, 483), ("cspl", 238, 482), ("sp", 237, 480),
-            ("so", 236, 479), ("sl", 235, 478), ("spo", 234, 477), ("spl", 233, 476),
-            ("po", 232, 475), ("pl", 231, 474), ("pl", 231, 474)]
-
-
-def test_lifecycle_script(spark, tmp_folder):
-    base = [q for i in range(1, 251) for q in _script_quads(i, f"ex:ctx{i}")]
-    store = QuadStore.empty(spark).add(quads(spark, base))
-    assert store.count() == 500
-    store = store.add(quads(spark, [base[399]]))
-    assert store.count() == 500
-    triples = "flavor INT, subject STRING, predicate STRING, object STRING"
-    for i in (251, 252):
-        g = spark.createDataFrame([q[:1] + q[2:] for q in _script_quads(i, None)], triples)
-        store = store.merge_graph(g)
-    assert store.count() == 504
-    store = store.remove(quads(spark, [_script_quads(252, DEFAULT_CONTEXT)[0]]))
-    store = store.remove(quads(spark, [_script_quads(254, DEFAULT_CONTEXT)[0]]))
-    assert store.count() == 503
-    store = store.remove_matching(c=DEFAULT_CONTEXT)
-    assert store.count() == 500
-    for shape, i, left in REMOVALS:
-        store = store.remove_matching(**_bind(shape, i))
-        assert store.count() == left, (shape, i)
-    assert store.contains(1, "ex:ctx200", "ex:subj200", "ex:pred200", "ex:obj200")
-    assert not store.contains(1, "ex:ctx201", "ex:subj200", "ex:pred200", "ex:obj200")
-    for shape in ["c", "s", "p", "o", "l", "cs", "cp", "co", "cl", "csp", "cso", "csl", "cspo", "cspl",
-                  "sp", "so", "sl", "spo", "spl", "po", "pl"]:
-        want = 1 if ("o" in shape or "l" in shape) else 2
-        assert store.select(**_bind(shape, 200)).count() == want, shape
-    assert store.select(p="ex:pred999").count() == 0
-    folder = StoreFolder(spark, tmp_folder + "/script")
+# Made-up loans of a library: who borrowed what, per branch.
+LOANS = [(1, f"lib:branch/{b}", f"lib:reader/{r}", "lib:borrowed", f"lib:book/{(b * 7 + r) % 11}")
+         for b in range(3) for r in range(5)]
+NOTES = [(2, f"lib:branch/{b}", f"lib:reader/{r}", "lib:note", "returned late@en") for b in range(3) for r in (0, 3)]
+
+
+def test_a_branch_is_merged_cleaned_and_archived(spark, tmp_folder):
+    store = QuadStore.empty(spark).add(quads(spark, LOANS)).add(quads(spark, NOTES + LOANS[:4]))
+    assert store.count() == 21
+    visit = spark.createDataFrame([(1, "lib:reader/9", "lib:visited", "lib:branch/2")],
+                                  "flavor INT, subject STRING, predicate STRING, object STRING")
+    store = store.merge_graph(visit, context="lib:visits").merge_graph(visit)
+    assert as_set(store.select(s="lib:reader/9")) == {
+        (1, c, "lib:reader/9", "lib:visited", "lib:branch/2") for c in ("lib:visits", DEFAULT_CONTEXT)}
+    store = store.remove(quads(spark, [NOTES[0], (1, *NOTES[1][1:])]))  # the second has the wrong flavor
+    assert store.select(l="returned late@en").count() == 5
+    store = store.remove_matching(c="lib:branch/1")
+    assert store.count() == 23 - 1 - 7
+    folder = StoreFolder(spark, tmp_folder + "/library")
     folder.save(store.df)
+    before = folder.version_files()
+    folder.remove(quads(spark, [LOANS[0], LOANS[5]]))  # the second went with its branch
+    assert folder.version_files() == before and folder.scan().count() == 14
+    folder.append(quads(spark, [LOANS[0], LOANS[1]]))
+    folder.remove(quads(spark, [LOANS[2]]))
+    folder.add_delta(quads(spark, [LOANS[3], LOANS[3]]))
+    want = as_set(store.df) - {LOANS[2]}
+    assert as_set(folder.scan()) == want and folder.scan().count() == 14
     folder.compact(files=1)
-    saved = folder.open()
-    assert saved.count() == 474
-    assert saved.match(**_bind("pl", 200)).count() == 1
-    assert saved.remove_matching().count() == 0
+    assert as_set(folder.scan()) == want and len(folder.version_files()) == 1

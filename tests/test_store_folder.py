@@ -127,9 +127,14 @@ def test_high_cardinality_ids_get_bloom_filters(spark, folder):
         F.lit("ex:p").alias("predicate"),
         F.concat(F.lit("ex:o"), F.col("id").cast("string")).alias("object"))
     folder.save(many, files=1)
+    folder.compact(files=1)
     name = [f for f in folder.version_files() if f.endswith(".parquet")][0]
     path = os.path.join(folder.path, f"v{folder.current():08d}", name)
     assert {"quad_id", "subject_id", "object_id"} <= _bloom_columns(spark, path)
     hit = folder.open().select(s="ex:s123456")
     assert hit.collect()[0]["object"] == "ex:o123456"
     assert folder.open().select(s="ex:s-missing").count() == 0
+    # a small addition stays small
+    folder.add_delta(many.limit(10))
+    delta = [d for d in os.listdir(folder.path) if "-add-" in d][0]
+    assert sum(e.stat().st_size for e in os.scandir(os.path.join(folder.path, delta))) < 20_000

@@ -59,17 +59,18 @@ def test_change_stream_equals_batch_result_across_restart_and_replay(spark, tmp_
     got = as_set(st.store_with_changes(base, log))
     assert got == as_set(want) == {A, C, (1, "ex:g", "ex:z", "ex:p", "ex:o")}
     # a replayed micro-batch has no effect
-    log.write_batch(spark.createDataFrame([change(9, "add", B)], CHANGES), 0)
+    log.write_batch(spark.createDataFrame(by_arrival[:5], CHANGES))
     assert as_set(st.store_with_changes(base, log)) == got
-    # folding the log into a snapshot keeps the result
-    upto = log.compact()
-    assert as_set(st.store_with_changes(base, log)) == got
-    # a later batch counts on top of the snapshot; compacting again covers it,
-    # and compacting with nothing new changes nothing
-    log.write_batch(spark.createDataFrame([change(99, "remove", A)], CHANGES), upto + 1)
-    assert as_set(st.store_with_changes(base, log)) == got - {A}
-    assert log.compact() == upto + 1 and log.compact() == upto + 1
-    assert as_set(st.store_with_changes(base, log)) == got - {A}
+    # a second stream with a checkpoint of its own counts, before and after a snapshot
+    for n, call in enumerate([change(9, "add", B), change(99, "remove", A)]):
+        other = os.path.join(tmp_folder, f"other{n}")
+        write_files(spark, [call], CHANGES, other, 1)
+        st.start_change_stream(stream_of(spark, other, CHANGES), log, f"{ck}-{n}").awaitTermination()
+        got = got | {B} if n == 0 else got - {A}
+        assert as_set(st.store_with_changes(base, log)) == got
+        # compacting again with nothing new changes nothing
+        assert log.compact() == n + 1 and log.compact() == n + 1
+        assert as_set(st.store_with_changes(base, log)) == got
 
 
 def test_add_stream_restart_and_replay_add_nothing_twice(spark, tmp_folder):
@@ -100,6 +101,6 @@ def test_ingest_stream_quarantines_once(spark, tmp_folder):
     st.ingest_batch(spark.createDataFrame(rows, RAW_QUADS), folder, quarantine)
     assert as_set(folder.scan()) == {(1, "urn:graph:default", "ex:s", "ex:p", "ex:o"),
                                      (2, "ex:g", "ex:s", "ex:p", "x")}
-    q = spark.read.parquet(quarantine)
+    q = st.quarantined(spark, quarantine)
     assert sorted(tuple(r) for r in q.collect()) == [(2, "bad_flavor"), (5, "bad_resource")]
     assert q.where(F.col("rec_id") == 2).count() == 1
