@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 LEAF_CHARS = 16_384
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 
 # The split pattern of byte-level BPE, spelled out for texts of Latin letters
 # and printable ASCII; other texts go through the library's own splitter.
@@ -75,7 +75,7 @@ class ByteBpe:
         self.token_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             self.token_bytes[i] = bytes(to_byte[c] for c in token) if set(token) <= to_byte.keys() else token.encode()
-        self.pieces: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(len(self.token_bytes))]
         self.words = _Words(self._encode)
 
     def ids(self, text: str | None) -> np.ndarray:
@@ -98,7 +98,10 @@ class ByteBpe:
 
     def _encode(self, part: str) -> bytes:
         if _PLAIN.fullmatch(part):
-            return b"".join(map(self._piece, _PIECES.findall(part)))
+            pieces = _PIECES.findall(part)
+            if len(pieces) == 1:
+                return self._piece(part)
+            return b"".join(self.words[p[1:]] if p[0] == " " and not p.isspace() else self._piece(p) for p in pieces)
         if len(part) > self.leaf:
             cuts = [at for _, at in self.library.pre_tokenizer.pre_tokenize_str(part)]
             if all(a[1] == b[0] for a, b in zip(cuts, cuts[1:])):
@@ -106,15 +109,10 @@ class ByteBpe:
         return np.array(self.library.encode(part, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(piece) > self.leaf:
-                return self._tree(piece)
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.to_char))
-            ids = self.pieces[piece] = np.array([t.id for t in tokens], np.uint32).tobytes()
-        return ids
+        if len(piece) > self.leaf:
+            return self._tree(piece)
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.to_char))
+        return b"".join([self.id_bytes[t.id] for t in tokens])
 
     def _tree(self, piece: str) -> bytes:
         parts = [piece[i:i + self.leaf] for i in range(0, len(piece), self.leaf)]
