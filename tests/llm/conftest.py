@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from llm_rows import prose
+from llm.llm_rows import prose
 
 
 @pytest.fixture(scope="session")

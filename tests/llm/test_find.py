@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from llm_rows import as_rows, prose
+from llm.llm_rows import as_rows, prose
 
 from quadframe.llm import decontaminate, jaccard_join, language_id, licenses, line_frequency, warc
 from quadframe.llm.license_rules import signatures

@@ -1,6 +1,6 @@
 import re
 
-from llm_rows import as_rows
+from llm.llm_rows import as_rows
 
 from quadframe.llm.surrogates import replace_personal_data
 

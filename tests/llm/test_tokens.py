@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
-from llm_rows import as_rows
+from llm.llm_rows import as_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
