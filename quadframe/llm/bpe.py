@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 LEAF_CHARS = 16_384
-CACHED_WORDS = 800_000
+CACHED_WORDS, CACHED_CHARS = 800_000, 64
 
 # The split pattern of byte-level BPE, spelled out for texts of Latin letters
 # and printable ASCII; other texts go through the library's own splitter.
@@ -47,9 +47,11 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = None if not word or word[0].isspace() else self.encode(" " + word)
+        ids = None if not word or word[0].isspace() else self.encode(" " + word)
+        if len(word) <= CACHED_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
 
