@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -141,15 +142,30 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def _id_lists(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    found = [bpe.ids(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    values = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _texts(bpe: ByteBpe, lists: pa.ListArray) -> pa.Array:
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return pa.array([bpe.text(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def small(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds the ids of few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encoded(text: Column, tokenizer: str) -> Column:
     """Token ids of a text column as an array of integers."""
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def ids(texts: pa.Array) -> pa.Array:
-        bpe = load(tokenizer)
-        found = [bpe.ids(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        values = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return _id_lists(load(tokenizer), texts)
 
     return ids(text)
 
@@ -158,13 +174,23 @@ def decoded(ids: Column, tokenizer: str) -> Column:
     """The text of an array of token ids, special tokens included."""
     @F.arrow_udf(T.StringType())
     def texts(lists: pa.Array) -> pa.Array:
-        bpe = load(tokenizer)
-        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-        return pa.array([bpe.text(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return _texts(load(tokenizer), lists)
 
     return texts(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, the ids of each whole text, and the text ``decoded`` from them, by one pass over the rows."""
+    def code(batches):
+        bpe = load(tokenizer)
+        for batch in small(batches):
+            ids = _id_lists(bpe, batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, _texts(bpe, ids)], ["doc_id", "ids", "decoded"])
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(code, "doc_id LONG, ids ARRAY<INT>, decoded STRING"))
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in the column ``into``."""
     return docs.withColumn(into, encoded(F.col(text), tokenizer))

@@ -110,11 +110,10 @@ def find_benchmark(spark: SparkSession, base: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
-    coded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file())
-    back = bpe.decode(coded, tokenizer_file(), into="decoded")
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(docs, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadframe.llm.bpe import load
+from quadframe.llm.bpe import load, small
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20)}
@@ -35,7 +35,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     def encode(batches):
         bpe, shard, skipped = load(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
-        for batch in batches:
+        for batch in small(batches):
             found = [part for text in batch["text"] for part in (bpe.ids(text.as_py()), end)]
             sizes = np.array([len(a) + 1 for a in found[::2]], np.int64)
             ends = np.cumsum([0, *sizes])

@@ -45,6 +45,8 @@ def test_encode_and_decode_every_row(docs, rows, tokenizer, library):
     assert sorted(found, key=repr) == sorted(((i, t, _ids(library, t)) for i, t in rows), key=repr)
     back = bpe.decode(coded, tokenizer, into="back")
     assert as_rows(back, "doc_id", "back") == sorted(((i, t or "") for i, t in rows), key=repr)
+    both = [(r["doc_id"], list(r["ids"]), r["decoded"]) for r in bpe.round_trip(docs, tokenizer).collect()]
+    assert sorted(both, key=repr) == sorted(((i, _ids(library, t), t or "") for i, t in rows), key=repr)
 
 
 @pytest.mark.parametrize("chunk, overlap", [(65_536, 1_024), (500, 20), (100, 1)])
@@ -72,6 +74,7 @@ def test_token_files_hold_all_ids_in_order(spark, docs, rows, tokenizer, library
 def test_empty_tables(spark, docs, tokenizer, tmp_folder):
     none = docs.limit(0)
     assert bpe.decode(bpe.encode(none, tokenizer), tokenizer).count() == 0
+    assert bpe.round_trip(none, tokenizer).count() == 0
     assert token_counts.count_tokens(none, tokenizer).count() == 0
     token_files.write_tokens(none, tokenizer, f"{tmp_folder}/none")
     assert token_files.token_index(spark, f"{tmp_folder}/none").count() == 0
