@@ -2,8 +2,9 @@
 
 Besides simple counts of words, symbols, repeated lines and repeated passages,
 every line is normalised (lower case, anything but letters as one space) and
-hashed. A line that stands in more than ``max_documents`` documents of its host
-is boilerplate. A document that keeps fewer than ``min_words`` words without
+hashed. A line is boilerplate if it stands in more than ``max_share`` of its
+host's documents, and in more than ``max_documents`` of them, so that a few
+documents alone never make a rule. A document that keeps fewer than ``min_words`` words without
 such lines, or less than ``min_share`` of its own, is depleted and not kept.
 
 Null and empty texts have no words and fail. Rows without a host form a host of
@@ -58,8 +59,8 @@ def _text_counts(docs: DataFrame, host: str) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("runs")
 
 
-def rate_documents(docs: DataFrame, host: str = "source", max_documents: int = 100, min_words: int = 10,
-                   min_share: float = 0.5, max_repeat_percent: int = 20) -> DataFrame:
+def rate_documents(docs: DataFrame, host: str = "source", max_documents: int = 5, min_words: int = 10,
+                   min_share: float = 0.5, max_repeat_percent: int = 20, max_share: float = 0.05) -> DataFrame:
     """The counts of each document, base_failed, n_removed_words (in boilerplate lines) and kept."""
     spark = docs.sparkSession
     out = job_dir(spark, "line-frequency")
@@ -67,8 +68,10 @@ def rate_documents(docs: DataFrame, host: str = "source", max_documents: int = 1
     rows = spark.read.parquet(f"{out}/counts")
     lines = rows.select("row", F.coalesce("host", F.lit("")).alias("host"), F.inline("lines"))
 
+    sizes = rows.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     (rows.select(F.coalesce("host", F.lit("")).alias("host"), F.explode(F.array_distinct("lines.line")).alias("line"))
-     .groupBy("host", "line").count().filter(F.col("count") > max_documents).select("host", "line")
+     .groupBy("host", "line").count().filter(F.col("count") > max_documents)
+     .join(sizes, "host").filter(F.col("count") > max_share * F.col("documents")).select("host", "line")
      .write.parquet(f"{out}/boilerplate"))
     removed = (lines.join(spark.read.parquet(f"{out}/boilerplate"), ["host", "line"], "left_semi")
                .groupBy("row").agg(F.sum("words").cast("long").alias("n_removed_words")))

@@ -120,6 +120,20 @@ def test_line_rules_equal_a_plain_count(spark, docs, rows):
     assert line_frequency.rate_documents(given.limit(0)).count() == 0
 
 
+def test_boilerplate_depends_on_the_size_of_the_host(spark):
+    # Made-up pages: a footer on every page of a small host, on a tenth and on a hundredth of a large one's.
+    def page(i, host, footer):
+        return i, f"{prose(i, 12)}\n{footer}", host
+
+    pages = [page(i, "small", "all rights reserved") for i in range(8)] + [page(i, "tiny", "see you soon") for i in range(10, 13)]
+    pages += [page(1000 + i, "large", "read more here" if i % 10 == 0 else "ask us" if i % 100 == 1 else f"end {prose(i, 3)}")
+              for i in range(12_000)]
+    found = line_frequency.rate_documents(spark.createDataFrame(pages, "doc_id LONG, text STRING, source STRING"))
+    removed = {r["doc_id"]: r["n_removed_words"] for r in found.collect()}
+    wanted = {i: 3 * (host == "small" or text.endswith("read more here")) for i, text, host in pages}
+    assert removed == wanted
+
+
 def test_licenses(spark, docs, rows):
     # Made-up licence lines.
     texts = {
