@@ -38,7 +38,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes every document, with digests of its ids and of the text they decode to."""
+    """The token ids of every document, with digests of them and of the text they decode to."""
     return queries.round_trip(docs)
 
 

@@ -109,13 +109,13 @@ def find_benchmark(spark: SparkSession, base: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
-    """Number and digest of each document's token ids, and the digest of the text they decode to."""
+    """Each document's token ids, their number and digest, and the digest of the text they decode to."""
     return bpe.round_trip(docs, tokenizer_file()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded and decoded again."""
-    return round_trip(spark.read.parquet(table(base, "documents")))
+    return round_trip(spark.read.parquet(table(base, "documents"))).drop("ids")
