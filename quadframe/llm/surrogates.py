@@ -43,6 +43,8 @@ _KINDS = {
 }
 _ANY = "|".join(_KINDS.values())
 _NUMBERED = "|".join(v for k, v in _KINDS.items() if k != "person")
+# Holds in every text that _NUMBERED matches, and is quickly seen.
+_HINT = r"[0-9@]|AKIA|gh[pousr]_|sk-|xox[abprs]-|eyJ|[a-f]{32}|[A-F]{32}"
 _PART = "struct<kind: string, value: string, same: string>"
 
 _LETTERS = {"lower": "abdeghiklmnoprst", "hex": "abcdefabcdefabcd"}
@@ -163,8 +165,8 @@ def replace_personal_data(docs: DataFrame, key: str, fit_length: str | None = No
     """``docs`` with surrogates in ``text``; ``key`` is a secret, and the same key gives the same surrogates."""
     spark = docs.sparkSession
     out = job_dir(spark, "surrogates")
-    text = F.col("text")  # most texts have no digit, which is quickly seen
-    touched = F.coalesce(text.rlike("[0-9@]") & text.rlike(_NUMBERED) | text.rlike(_KINDS["person"]), F.lit(False))
+    text = F.col("text")
+    touched = F.coalesce(text.rlike(_HINT) & text.rlike(_NUMBERED) | text.rlike(_KINDS["person"]), F.lit(False))
     found = F.regexp_extract_all("text", F.lit(f"(?:{_ANY})"), F.lit(0))
     gap = lambda c: F.array(F.struct(F.lit(None).cast("string").alias("kind"), c.alias("value"), F.lit("").alias("same")))
 

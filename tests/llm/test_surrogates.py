@@ -63,6 +63,14 @@ def test_values_that_would_meet_are_drawn_apart(spark):
     assert len(set(new.values())) == len(texts) and not set(new.values()) & set(texts.values())
 
 
+def test_secrets_of_letters_alone(spark):
+    # Made-up tokens in texts without any digit.
+    secrets = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "aBcDeF" * 6, "sk-" + "abcdefghij" * 2, "xoxb-" + "abcde-fghij",
+               "eyJ" + "hbGciOiJ.eyJzdWIi.clnbmFz", "abcdef" * 6, "ABCDEF" * 6]
+    new = _replaced(spark, {i: f"The key is {s} today" for i, s in enumerate(secrets)})
+    assert all(s not in new[i] and new[i].startswith("The key is ") for i, s in enumerate(secrets))
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING, n_chars LONG")
     assert replace_personal_data(docs, "k").count() == 0
