@@ -6,7 +6,8 @@ the whole corpus gets one surrogate, made from a keyed hash: letters replace
 letters of the same case, digits replace digits, separators stay, card numbers
 keep whether their check digit holds, names keep their script and gender. The
 same number in two formats, or a name with and without its first name, stays
-recognisably the same.
+recognisably the same. A name found after a title is replaced wherever else it
+stands in the document as a whole word with a capital.
 
 A table of all values holds the surrogates apart: where two values would get
 one surrogate, or a surrogate equals a value of the corpus, all but one are
@@ -26,8 +27,8 @@ from quadframe.plans.workspace import job_dir
 
 _FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|Signora|Госпожа|госпожа|Κυρία|κυρία"
 _MALE = "Mr|Monsieur|Herr|Herrn|Señor|Sr|Signor|Господин|господин|Κύριος|κύριος"
-_TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?"
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+_TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?(?: (?:Dr|Prof)\b\.?)*"
+_NAME = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?\p{L}){1,40}"  # without the 's of a possessive
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _KINDS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
@@ -85,6 +86,39 @@ def _parts(match: Column) -> Column:
     return found.otherwise(one("phone", F.right(bare(match), F.lit(10)))).cast(f"array<{_PART}>")
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, the value being computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _mentions(parts: Column) -> Column:
+    """``parts`` with the names among them also found in the text between."""
+    names = F.array_distinct(F.transform(
+        F.filter(parts, lambda p: p["kind"].isin("family", "female", "male", "given")),
+        lambda p: F.struct(p["same"].alias("same"), p["kind"].alias("kind"))))
+    none = F.array().cast(f"array<{_PART}>")
+
+    def spread(known: Column, any_name: Column) -> Column:
+        def mention(m: Column) -> Column:
+            # A name that is both is taken as a family name, the first of the kinds.
+            kind = F.array_min(F.filter(known, lambda n: n["same"] == F.lower(m)))["kind"]
+            return F.struct(kind.alias("kind"), m.alias("value"), F.lower(m).alias("same"))
+
+        def cut(text: Column) -> Column:
+            gap = lambda g: F.struct(F.lit(None).cast("string").alias("kind"), g.alias("value"), F.lit("").alias("same"))
+            return _with(F.regexp_extract_all(text, any_name, F.lit(0)), lambda found: F.flatten(F.transform(
+                F.split(text, any_name, -1),
+                lambda g, i: F.concat(F.array(gap(g)), F.when(i < F.size(found), F.array(mention(F.get(found, i)))).otherwise(none)))))
+
+        return F.flatten(F.transform(parts, lambda p: F.when(p["kind"].isNull(), cut(p["value"])).otherwise(F.array(p))))
+
+    # In falling order a longer name comes before its own beginning.
+    pattern = lambda known: F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(known["same"], False), "|"),
+                                     F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, _with(names, lambda known: _with(pattern(known), lambda p: spread(known, p)))) \
+        .otherwise(parts)
+
+
 def _stream(key: str, *seed: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), *seed), 512)
 
@@ -176,6 +210,7 @@ def replace_personal_data(docs: DataFrame, key: str, fit_length: str | None = No
      .select("doc", F.flatten(F.transform("gaps", lambda g, i: F.concat(
          gap(g), F.when(i < F.size("found"), _parts(F.get("found", i))).otherwise(F.array().cast(f"array<{_PART}>")))))
          .alias("parts"))
+     .withColumn("parts", _mentions(F.col("parts")))
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{out}/touched"))
     rows = spark.read.parquet(f"{out}/touched")
     parts = rows.select("row", F.posexplode("parts").alias("at", "part")).select("row", "at", "part.*")

@@ -71,6 +71,21 @@ def test_secrets_of_letters_alone(spark):
     assert all(s not in new[i] and new[i].startswith("The key is ") for i, s in enumerate(secrets))
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Made-up people.
+    new = _replaced(spark, {
+        1: "Keller wrote. Dr Anna Keller came; Keller said so, ANNA too. KELLER's kellers and Kellerman stay.",
+        2: "Keller and Anna are in no title here.",
+        3: "Frau Dr. Braun-Lee's car: Braun-Lee drove. Mr Braun watched Braun.",
+    })
+    first, given, again, loud, shout = re.fullmatch(
+        r"(\w+) wrote\. Dr (\w+ \w+) came; (\w+) said so, (\w+) too\. (\w+)'s kellers and Kellerman stay\.", new[1]).groups()
+    assert given == f"{loud.capitalize()} {first}" and first == again == shout.capitalize() and shout.isupper()
+    assert "Keller" not in (first, loud) and new[2] == "Keller and Anna are in no title here."
+    one, two, man, same = re.fullmatch(r"Frau Dr\. (\w+)'s car: (\w+) drove\. Mr (\w+) watched (\w+)\.", new[3]).groups()
+    assert one == two and man == same and one != man and "Braun" not in new[3]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING, n_chars LONG")
     assert replace_personal_data(docs, "k").count() == 0
