@@ -1,6 +1,6 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
-Mail addresses, IP addresses, card, phone and account numbers, secret tokens and
+Mail addresses, IPv4 and IPv6 addresses, card, phone and account numbers, secret tokens and
 names after a title are found by one regular expression. Each distinct value of
 the whole corpus gets one surrogate, made from a keyed hash: letters replace
 letters of the same case, digits replace digits, separators stay, card numbers
@@ -30,14 +30,22 @@ _MALE = "Mr|Monsieur|Herr|Herrn|Señor|Sr|Signor|Господин|господи
 _TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?(?: (?:Dr|Prof)\b\.?)*"
 _NAME = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?\p{L}){1,40}"  # without the 's of a possessive
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _KINDS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,512}|[0-9A-F]{32,512}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,255}"
               r"|sk-[A-Za-z0-9_-]{20,200}|xox[abprs]-[A-Za-z0-9-]{10,200}|eyJ[A-Za-z0-9_-]{8,2000}(?:\.[A-Za-z0-9_-]{4,2000}){2})"
               r"(?![A-Za-z0-9])",
+    # Eight groups, or fewer around a double colon; names in code such as Face::add have no digit and one group a side.
+    "ip6": rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]+:[0-9A-Fa-f]|[A-Fa-f:]*[0-9])[0-9A-Fa-f]{{4}}(?:(?::{_HEX}){{7}}"
+           rf"|(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}}(?:(?:\.\d{{1,3}}){{3}})?)?)(?![0-9A-Za-z]|:[0-9A-Fa-f])",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![0-9A-Za-z])\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])",
+    # Phone numbers that end in groups of two digits.
+    "pairs": r"(?<![0-9A-Za-z])(?:(?:\+|00)\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}(?:[ .-]\d{2,3}){3,4}|0\d(?:[ .-]\d{2}){4}"
+             r"|0\d{2,4}(?:[ .-]\d{2}){3,4}|0\d{1,2}[ .-]\d{3}(?:[ .-]\d{2}){2}|[6-9]\d{2}(?:[ .-]\d{2}){3}"
+             r"|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![0-9A-Za-z])"
              r"|(?<![0-9A-Za-z])\+\d{9,14}(?![0-9A-Za-z])|(?<![0-9A-Za-z])\d{3}-\d{2}-\d{4}(?![0-9A-Za-z])",
     "person": rf"(?<!\p{{L}}){_TITLE} {_NAME}(?: {_NAME})?",
@@ -45,7 +53,7 @@ _KINDS = {
 _ANY = "|".join(_KINDS.values())
 _NUMBERED = "|".join(v for k, v in _KINDS.items() if k != "person")
 # Holds in every text that _NUMBERED matches, and is quickly seen.
-_HINT = r"[0-9@]|AKIA|gh[pousr]_|sk-|xox[abprs]-|eyJ|[a-f]{32}|[A-F]{32}"
+_HINT = r"[0-9@]|AKIA|gh[pousr]_|sk-|xox[abprs]-|eyJ|[a-f]{32}|[A-F]{32}|[A-Fa-f]:[A-Fa-f:]"
 _PART = "struct<kind: string, value: string, same: string>"
 
 _LETTERS = {"lower": "abdeghiklmnoprst", "hex": "abcdefabcdefabcd"}
@@ -80,9 +88,9 @@ def _parts(match: Column) -> Column:
         .otherwise(F.array(part(None, title, F.lit("")), last))
     one = lambda kind, same: F.array(part(kind, match, same))
     found = F.when(title != "", person)
-    for kind in ("mail", "secret", "ip", "account", "card"):
-        found = found.when(match.rlike(f"^(?:{_KINDS[kind]})$"), one(kind, F.lower(match) if kind in ("mail", "ip") else
-                                                                    match if kind == "secret" else bare(match)))
+    for kind in ("mail", "secret", "ip6", "ip", "account", "card", "pairs"):
+        same = F.lower(match) if kind in ("mail", "ip6", "ip") else match if kind == "secret" else bare(match)
+        found = found.when(match.rlike(f"^(?:{_KINDS[kind]})$"), one(kind, F.right(same, F.lit(9)) if kind == "pairs" else same))
     return found.otherwise(one("phone", F.right(bare(match), F.lit(10)))).cast(f"array<{_PART}>")
 
 
@@ -150,6 +158,8 @@ def _surrogate(key: str, kind: Column, value: Column, same: Column, draw: Column
     byte = lambda i: F.conv(F.substring(seeds, i, 2), 16, 10).cast("int")
     # 240.0.0.0 and above is assigned to nobody.
     ip = F.concat_ws(".", *[c.cast("string") for c in (240 + byte(1) % 15, byte(3), byte(5), byte(7))])
+    # 2001:db8::/32 is kept for examples.
+    ip6 = F.concat_ws(":", F.lit("2001"), F.lit("db8"), *[F.substring(seeds, i, 4) for i in range(1, 25, 4)])
     number = swap(value, seeds)
     plain = lambda c: F.regexp_replace(c, "[^0-9]", "")
     head = F.substring(number, F.lit(1), F.length(number) - 1)
@@ -169,7 +179,8 @@ def _surrogate(key: str, kind: Column, value: Column, same: Column, draw: Column
 
     named = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(value.rlike(r"\p{IsGreek}"), name("greek")) \
         .otherwise(name("latin"))
-    return (F.when(kind == "mail", mail).when(kind == "ip", ip).when(kind == "card", card)
+    return (F.when(kind == "mail", mail).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "card", card)
+            .when(kind == "pairs", F.concat(swap(value, seeds, 9), more))
             .when(kind == "phone", F.concat(swap(value, seeds, 10), more))
             .when(kind.isin("secret", "account"), F.concat(number, more)).otherwise(named))
 

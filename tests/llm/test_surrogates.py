@@ -86,6 +86,21 @@ def test_names_are_replaced_wherever_they_stand(spark):
     assert one == two and man == same and one != man and "Braun" not in new[3]
 
 
+def test_numbers_in_pairs_and_long_addresses(spark):
+    # Made-up numbers and addresses.
+    phones = ["01 23 45 67 89", "+33 1 23 45 67 89", "01.23.45.67.89", "+33 (0)1 23 45 67 89", "612 34 56 78",
+              "+34 612 34 56 78", "91 123 45 67", "044 668 18 00"]
+    addresses = ["2001:db8:85a3::8a2e:370:7334", "fe80::1", "2001:0DB8:85a3:0000:0000:8a2e:0370:7334", "dead:beef::cafe"]
+    stay = "std::add, Face::add, a[1::2], 12:30:45, 08-12-24 10:30, 06.12.2024"
+    new = _replaced(spark, dict(enumerate([f"<{x}>" for x in phones + addresses] + [stay])))
+    plain = [re.sub(r"\D", "", new[i])[-9:] for i in range(len(phones))]
+    assert all(re.sub(r"\d", "0", new[i]) == re.sub(r"\d", "0", f"<{x}>") for i, x in enumerate(phones))
+    assert all(n != re.sub(r"\D", "", x)[-9:] for n, x in zip(plain, phones))
+    assert len(set(plain[:4])) == 1 and plain[4] == plain[5] and len(set(plain)) == 4
+    assert all(re.fullmatch("<2001:db8(:[0-9a-f]{4}){6}>", new[len(phones) + i]) for i in range(len(addresses)))
+    assert new[len(phones) + len(addresses)] == stay
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING, n_chars LONG")
     assert replace_personal_data(docs, "k").count() == 0
