@@ -2,10 +2,11 @@
 
 Besides simple counts of words, symbols, repeated lines and repeated passages,
 every line is normalised (lower case, anything but letters as one space) and
-hashed. A line is boilerplate if it stands in more than ``max_share`` of its
-host's documents, and in more than ``max_documents`` of them, so that a few
-documents alone never make a rule. A document that keeps fewer than ``min_words`` words without
-such lines, or less than ``min_share`` of its own, is depleted and not kept.
+hashed; of a line without letters only the white space is folded. A line is
+boilerplate if it stands in more than ``max_share`` of its host's documents, and
+in more than ``max_documents`` of them, so that a few documents alone never make
+a rule. A document that keeps fewer than ``min_words`` words without such lines,
+or less than ``min_share`` of its own, is depleted and not kept.
 
 Null and empty texts have no words and fail. Rows without a host form a host of
 their own. Repeated rows each count as a document. Columns besides ``doc_id``,
@@ -32,6 +33,10 @@ def _text_counts(docs: DataFrame, host: str) -> DataFrame:
         .withColumn("words", F.when(F.col("text").rlike(_WORD), F.split(trimmed, _SPACE + "+")).otherwise(F.array())) \
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD)))
 
+    def plain(x):
+        letters = F.trim(F.regexp_replace(F.lower(x), r"[\x00-@\[-`{-\x7F]+", " "))
+        return F.when(x.rlike(r"[A-Za-z]|[^\x00-\x7F]"), letters).otherwise(F.trim(F.regexp_replace(x, _SPACE + "+", " ")))
+
     last = F.size("words") - RUN_WORDS
     runs = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
         *[F.get("words", i + k) for k in range(RUN_WORDS)]))).otherwise(F.array().cast("array<bigint>"))
@@ -41,7 +46,7 @@ def _text_counts(docs: DataFrame, host: str) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(
-            F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"[\x00-@\[-`{-\x7F]+", " "))).alias("line"),
+            F.xxhash64(plain(x)).alias("line"),
             F.regexp_count(x, F.lit(_WORD + "+")).alias("words"))).alias("lines"),
         runs.alias("runs"))
 

@@ -134,6 +134,13 @@ def test_boilerplate_depends_on_the_size_of_the_host(spark):
     assert removed == wanted
 
 
+def test_rows_of_figures_are_no_boilerplate(spark):
+    # Made-up tables of figures that share one ruler.
+    pages = [(i, "\n".join(f"{i}{k} | {k * i + 7}" for k in range(9)) + "\n-- \t --", "host") for i in range(100, 120)]
+    found = line_frequency.rate_documents(spark.createDataFrame(pages, "doc_id LONG, text STRING, source STRING"))
+    assert {(r["n_removed_words"], r["kept"]) for r in found.collect()} == {(2, True)}
+
+
 def test_licenses(spark, docs, rows):
     # Made-up licence lines.
     texts = {
