@@ -14,7 +14,7 @@ from quadframe.plans.workspace import job_dir, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that the labelled documents have."""
+    """Drops documents without a letter; any other text counts as the nearest of the labelled languages."""
     model = language_id.train(docs.filter(F.coalesce(~queries.held_out(), F.lit(True))))
     return docs.filter(language_id.language(F.col("text"), model)["lang"] != language_id.UNKNOWN)
 
