@@ -19,10 +19,12 @@ from quadframe.llm import (
     language_id,
     licenses,
     line_frequency,
+    quality_ranking,
     surrogates,
     token_counts,
     token_files,
     warc,
+    whitening,
 )
 from quadframe.plans.workspace import job_dir, table
 
@@ -119,3 +121,24 @@ def round_trip(docs: DataFrame) -> DataFrame:
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded and decoded again."""
     return round_trip(spark.read.parquet(table(base, "documents"))).drop("ids")
+
+
+def whiten_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The leading whitened components of every embedding, a row for each."""
+    vectors = spark.read.parquet(table(base, "embeddings"))
+    fit = whitening.fit_whitening(vectors)
+    n, explained, error = (fit.n, fit.explained, fit.identity_error) if fit else (0, [], 0.0)
+    share = F.array(*map(F.lit, explained)).cast("array<double>")
+    return (whitening.whiten(vectors, fit)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(share, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def rate_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    rated = quality_ranking.rate_quality(spark.read.parquet(table(base, "documents")),
+                                         spark.read.parquet(table(base, "labels")).filter(~held_out))
+    return rated.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= quality_ranking.PASS).cast("int").alias("predicted"))
