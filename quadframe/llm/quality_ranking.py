@@ -93,26 +93,24 @@ class QualityModel:
         return 1 / (1 + F.exp(self.limit - strength) * (1 - PASS) / PASS)
 
 
-def train(labelled: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
-    """Learns from ``text`` and ``quality``; ``doc_id`` only picks the sample."""
-    labelled = labelled.select("doc_id", "text", "quality").filter("quality IN (0, 1)")
-    counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
-    flat = QualityModel(np.zeros(len(features(""))))
-    if len(counts) < 2:
-        return flat
-    share = F.when(F.col("quality") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / float(1 << 30)
+def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
+    """Learns from the texts of up to ``per_class`` documents of each label; ``doc_id`` only picks them."""
+    known = labels.filter("quality IN (0, 1)").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    draw = F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample"))
+    picked = [known.filter(F.col("quality") == q).orderBy(draw, "doc_id").limit(per_class) for q in (0, 1)]
 
     def measure(batches):
         for pdf in batches:
             yield pd.DataFrame({"quality": pdf["quality"], "x": [features(t).tobytes() for t in pdf["text"]]})
 
-    sample = (labelled.filter(F.coalesce(draw, F.lit(0.0)) < share).select("text", F.col("quality").cast("int").alias("quality"))
+    # The picked ids are at most twice per_class rows, so every task can hold them.
+    sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+              .select("text", F.col("quality").cast("int").alias("quality"))
               .mapInPandas(measure, "quality INT, x BINARY").limit(3 * per_class).toPandas().sort_values(["quality", "x"]))
+    if sample["quality"].nunique() < 2:
+        return QualityModel(np.zeros(len(features(""))))
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(len(sample), -1).astype(float)
     good, poor = x[sample["quality"] == 1], x[sample["quality"] == 0]
-    if not len(good) or not len(poor):
-        return flat
     random = np.random.default_rng(1)
     pairs = 2 * max(len(good), len(poor))
     meet = lambda side: side[np.concatenate([random.permutation(len(side)) for _ in range(-(-pairs // len(side)))])[:pairs]]
@@ -142,7 +140,7 @@ def rate_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     """doc_id, strength and score of every document, learned from ``labels`` (doc_id, quality)."""
     spark = docs.sparkSession
     docs, labels = docs.select("doc_id", "text"), labels.select("doc_id", "quality").filter("quality IN (0, 1)")
-    model = train(docs.join(labels, "doc_id"), per_class)
+    model = train(docs, labels, per_class)
     path = f"{job_dir(spark, 'quality')}/strengths"
     docs.select("doc_id", model.strength(F.col("text")).alias("strength")).write.parquet(path)
     rated = spark.read.parquet(path)
