@@ -192,3 +192,18 @@ def duplicate_nodes(nodes: DataFrame) -> DataFrame:
     """(label, value) pairs held by two or more nodes, with ``n_nodes``."""
     return (nodes.groupBy("label", "value").agg(F.count(F.lit(1)).alias("n_nodes"))
             .where(F.col("n_nodes") >= 2))
+
+
+def repair(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and edges of an exported graph without duplicates and dangling edges.
+
+    Of nodes with one label and value, and of edges that then agree in all but their id, the lowest id
+    stays. Edges with a missing endpoint are dropped. The graph's quads stay the same.
+    """
+    kept = nodes.groupBy("label", "value").agg(F.min("node_id").alias("kept"))
+    ids = nodes.join(kept, ["label", "value"]).select("node_id", "kept")
+    end = lambda name: ids.select(F.col("node_id").alias(name), F.col("kept").alias(f"new_{name}"))
+    moved = edges.join(end("src"), "src").join(end("dst"), "dst")
+    repaired = (moved.groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"), "predicate", "context")
+                .agg(F.min("edge_id").alias("edge_id")).select("edge_id", "src", "dst", "predicate", "context"))
+    return kept.select(F.col("kept").alias("node_id"), "label", "value"), repaired

@@ -55,3 +55,13 @@ def split_triples(triples: DataFrame, context=None):
     tagged = triples.withColumn("reason", triple_reason(triples))
     good = triples_to_quads(tagged.where(F.col("reason").isNull()), context).select(*KEY)
     return good, tagged.where(F.col("reason").isNotNull())
+
+
+def latest_submissions(triples: DataFrame) -> DataFrame:
+    """The triples of the latest submission of each graph: the one with the highest ``submitted_at``
+    and, among equals, the highest ``batch_id``. Unnamed graphs are one graph."""
+    context = F.coalesce("graph", F.lit(DEFAULT_CONTEXT))
+    when = F.struct("submitted_at", "batch_id")
+    last = triples.groupBy(context.alias("context")).agg(F.max(when).alias("last"))
+    return (triples.withColumns({"context": context, "when": when}).join(last, "context")
+            .where(F.col("when").eqNullSafe(F.col("last"))).select(*triples.columns))

@@ -142,3 +142,20 @@ def triples_to_quads(triples: DataFrame, context: str | Column | None = None,
     if "flavor" not in rest:
         cols.insert(0, ctx.alias("context"))
     return triples.select(*cols)
+
+
+def replace_contexts(store: DataFrame, quads: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The store with the ``contexts`` named in a table emptied and filled with ``quads``; others keep theirs."""
+    return (store.select(*KEY).join(contexts.select("context").distinct(), "context", "left_anti").select(*KEY)
+            .unionByName(distinct_quads(quads)))
+
+
+def compare_copies(copies: dict[str, DataFrame]) -> DataFrame:
+    """The quads that some of several copies of a store hold and some lack, with a column for each copy
+    that says whether it holds the quad. All copies meet in one grouping; repeats don't matter."""
+    held = None
+    for name, quads in copies.items():
+        one = quads.select(*KEY, *[F.lit(other == name).alias(other) for other in copies])
+        held = one if held is None else held.unionByName(one)
+    seen = held.groupBy(*KEY).agg(*[F.bool_or(name).alias(name) for name in copies])
+    return seen.where(~reduce(and_, [F.col(name) for name in copies]))

@@ -1,29 +1,29 @@
-"""A saved quad store: Parquet files in numbered version folders.
+"""A saved quad store: Parquet files in numbered version folders, with deltas beside them.
 
 Layout: ``<path>/v00000001/``, ``<path>/v00000002/``, ... Each version holds
-the ten-column stored layout (quad id, flavor, terms and term ids). A
-version counts only once Spark's job commit has written its ``_SUCCESS``
-marker, so a save that fails midway leaves the previous version as the one
-that opens. ``save`` always writes a new, never-used folder; ``append`` adds
-files to the current version and writes only quads not yet stored, so a
-retried or repeated append adds nothing. Nothing is ever deleted: older
-versions stay until their owner removes them (see :meth:`older_versions`).
-
-``add_delta`` and ``remove`` write only the quads they are given, beside the
-version, as ``<path>/v00000001-00000001-add-<tag>/``. Readers apply a version's
-deltas in order, the last one that names a quad deciding; compaction and
-clustering fold them into the next version.
-
-There is one writer at a time and no transaction log.
+the ten-column stored layout (quad id, flavor, terms and term ids) and never
+changes once it is complete. It counts only once Spark's job commit has written its
+``_SUCCESS`` marker, so a save that fails midway leaves the previous version as the one
+that opens. Nothing is ever deleted: older versions stay until their owner
+removes them (see :meth:`older_versions`).
+
+Adds and removals write only the quads they are given, as a numbered delta,
+``<path>/deltas/d00000001-<tag>/``. Beside each version, ``v00000002.manifest``
+names the version that it was rewritten from and every delta that it holds already.
+Readers apply all other deltas in one scan, the last one that names a quad deciding. So a
+delta written while a compaction runs, which its manifest can't name, stays in force.
+
+Deltas may be written at any time, by streams too. Of the jobs that write versions
+(``save``, ``clear``, ``compact``, ``cluster``) one runs at a time. Where two writers name one quad
+at the same moment, a removal wins.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadframe.operators import counts as _counts
@@ -35,7 +35,8 @@ from quadframe.sources import fs
 from quadframe.store import QuadStore
 
 _VERSION = re.compile(r"^v(\d{8})$")
-_DELTA = re.compile(r"^v(\d{8})-(\d{8})-(add|remove)-[0-9a-f]+$")
+_DELTA = re.compile(r"^d(\d{8})-[0-9a-f]+$")
+_DELTA_ROWS = "flavor INT, context STRING, subject STRING, predicate STRING, object STRING, delta INT, op STRING"
 
 # The seven access paths of a quad table, each with the columns that serve it.
 ACCESS_PATHS = {
@@ -82,27 +83,12 @@ class StoreFolder:
 
     def versions(self) -> list[tuple[int, bool]]:
         """(number, complete) for every version folder, oldest first."""
-        out = []
-        for name in fs.list_dirs(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m:
-                n = int(m.group(1))
-                out.append((n, fs.exists(self.spark, fs.join(self._version_path(n), "_SUCCESS"))))
-        return sorted(out)
+        whole = set(fs.complete_dirs(self.spark, self.path))
+        return sorted((int(m[1]), m[0] in whole) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.path)) if m)
 
     def current(self) -> int | None:
-        """The newest complete version, or None when nothing is saved yet.
-        Versions are tried newest first, so usually one marker is looked up."""
-        numbers = sorted((int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.path))
-                          if m), reverse=True)
-        for n in numbers:
-            if fs.exists(self.spark, fs.join(self._version_path(n), "_SUCCESS")):
-                return n
-        return None
-
-    def _next(self) -> int:
-        seen = [n for n, _ in self.versions()]
-        return (max(seen) + 1) if seen else 1
+        """The newest complete version, or None when nothing is saved yet."""
+        return max((n for n, complete in self.versions() if complete), default=None)
 
     def older_versions(self) -> list[str]:
         """Paths of complete versions older than the current one, for their
@@ -114,40 +100,106 @@ class StoreFolder:
         n = self.current() if n is None else n
         return [] if n is None else fs.list_files(self.spark, self._version_path(n))
 
+    def _manifest(self, n: int) -> tuple[int | None, set[str]]:
+        """The version that a version was rewritten from, if any, and the deltas that it holds."""
+        origin, *deltas = fs.read_lines(self.spark, f"{self._version_path(n)}.manifest")
+        return int(origin) if origin else None, set(deltas)
+
+    def _new_version(self, stored: DataFrame, deltas: set[str], origin: int | None = None, indexed: bool = False) -> int:
+        """Write a version that holds ``deltas``; the manifest comes first and takes the number."""
+        n = max((n for n, _ in self.versions()), default=0) + 1
+        while not fs.write_lines(self.spark, f"{self._version_path(n)}.manifest", [str(origin or ""), *sorted(deltas)]):
+            n += 1
+        self._write(stored, self._version_path(n), indexed)
+        return n
+
     # -- reading ------------------------------------------------------------
-    def read_stored(self, version: int | None = None) -> DataFrame:
-        """The stored rows of a version (default: the current one); an empty
-        frame with the fixed schema when nothing is saved yet."""
-        n = self.current() if version is None else version
+    def _saved(self, n: int | None) -> DataFrame:
         if n is None:
             return self.spark.createDataFrame([], STORED)
-        stored = self.spark.read.schema(STORED).parquet(self._version_path(n))
-        deltas = [self.spark.read.schema(STORED).parquet(path)
-                  .select(*KEY, F.lit(seq).alias("seq"), F.lit(op).alias("op")) for seq, op, path in self._deltas(n)]
-        if not deltas:
+        return self.spark.read.schema(STORED).parquet(self._version_path(n))
+
+    def _deltas(self) -> set[str]:
+        """Names of all complete deltas."""
+        return {d for d in fs.complete_dirs(self.spark, fs.join(self.path, "deltas")) if _DELTA.match(d)}
+
+    def _delta_rows(self, names: set[str]) -> DataFrame:
+        """The quads of deltas with the number of each and what it does, in one scan."""
+        if not names:
+            return self.spark.createDataFrame([], _DELTA_ROWS)
+        return self.spark.read.schema(_DELTA_ROWS).parquet(*(fs.join(self.path, "deltas", d) for d in sorted(names)))
+
+    def _with_deltas(self, n: int | None, names: set[str]) -> DataFrame:
+        stored = self._saved(n)
+        if not names:
             return stored
-        decided = decide(reduce(DataFrame.unionByName, deltas))
+        decided = decide(self._delta_rows(names).withColumnRenamed("delta", "seq"))
         added = encode_unchecked(decided.where(F.col("op") == ADD))
         return stored.join(decided.select(*KEY), KEY, "left_anti").select(*stored.columns).unionByName(added)
 
-    def _deltas(self, version: int) -> list[tuple[int, str, str]]:
-        """(order, add or remove, path) of a version's complete deltas."""
-        names = sorted((m for m in map(_DELTA.match, fs.list_dirs(self.spark, self.path))
-                        if m and int(m[1]) == version), key=lambda m: m[0])
-        return [(int(m[2]), m[3], fs.join(self.path, m[0])) for m in names
-                if fs.exists(self.spark, fs.join(self.path, m[0], "_SUCCESS"))]
+    def _now(self) -> tuple[int | None, set[str]]:
+        """The current version and the deltas to apply to it. The version is looked up first: what it
+        holds was complete before it, so a delta is never missed."""
+        cur = self.current()
+        return cur, self._deltas() - (self._manifest(cur)[1] if cur else set())
+
+    def read_stored(self, version: int | None = None) -> DataFrame:
+        """The stored rows: those of now, or those of a version as it was saved. An empty
+        frame with the fixed schema when nothing is saved yet."""
+        return self._with_deltas(*self._now()) if version is None else self._saved(version)
 
     def open(self, version: int | None = None) -> QuadStore:
         """The saved store; patterns on it also compare the stored term ids."""
         return QuadStore(self.read_stored(version), ids=True)
 
     def scan(self) -> DataFrame:
-        """Every quad of the current version, five columns, no ids."""
+        """Every quad of the store, five columns, no ids."""
         return self.read_stored().select(*KEY)
 
+    # -- what changed ---------------------------------------------------------
+    def diff(self, old: int, new: int) -> DataFrame:
+        """op and quad of each difference between two versions: the calls that turn ``old`` into ``new``.
+
+        Where the newer version was rewritten from the older one, what they share is skipped: only the
+        deltas folded in between are read and looked up in the older one. Otherwise the versions meet by
+        two 64-bit numbers for each quad, and terms are read only for the quads that differ.
+        """
+        origin = new
+        while origin is not None and origin > old:
+            origin = self._manifest(origin)[0]
+        if origin == old:
+            decided = decide(self._delta_rows(self._manifest(new)[1] - self._manifest(old)[1]).withColumnRenamed("delta", "seq"))
+            held = self._saved(old).select(*KEY).join(decided.select(*KEY), KEY, "left_semi").withColumn("held", F.lit(True))
+            return (decided.join(held, KEY, "left")
+                    .where((F.col("op") == ADD) == F.col("held").isNull()).select("op", *KEY))
+        # The second number guards against two quads with one id.
+        check = F.xxhash64("flavor", "context_id", "subject_id", "predicate_id", "object_id").alias("check")
+        sides = {op: self._saved(n).select("quad_id", check, *KEY) for op, n in ((REMOVE, old), (ADD, new))}
+        ids = [side.select("quad_id", "check", F.lit(op).alias("op")) for op, side in sides.items()]
+        changed = (ids[0].unionByName(ids[1]).groupBy("quad_id", "check")
+                   .agg(F.min("op").alias("op"), F.max("op").alias("last")).where("op = last").drop("last"))
+        found = [side.join(changed.where(F.col("op") == op), ["quad_id", "check"], "left_semi")
+                 .select(F.lit(op).alias("op"), *KEY).distinct() for op, side in sides.items()]
+        return found[0].unionByName(found[1])
+
+    def history(self, since: int | None = None) -> DataFrame:
+        """The quad, delta and op of each change that a delta made to the store.
+
+        A delta touches a quad when the store holds it before and not after, or the reverse. Deltas
+        that ``since`` (default: the current version) holds are left out; a save in between, which
+        replaces the whole store, is not a delta. A quad has at most one row for each delta.
+        """
+        since = self.current() if since is None else since
+        rows = self._delta_rows(self._deltas() - (self._manifest(since)[1] if since else set()))
+        calls = rows.groupBy(*KEY, "delta").agg(F.max("op").alias("op"))  # a removal wins
+        held = self._saved(since).select(*KEY).join(rows.select(*KEY), KEY, "left_semi").distinct().withColumn("held", F.lit(ADD))
+        before = F.coalesce(F.lag("op").over(Window.partitionBy(*KEY).orderBy("delta")), "held", F.lit(REMOVE))
+        return (calls.join(held, KEY, "left").withColumn("before", before)
+                .where("op <> before").select(*KEY, "delta", "op"))
+
     # -- writing ------------------------------------------------------------
-    def _write(self, stored: DataFrame, target: str, mode: str, indexed: bool = False) -> None:
-        w = stored.write.mode(mode)
+    def _write(self, rows: DataFrame, target: str, indexed: bool = False) -> None:
+        w = rows.write.mode("errorifexists")
         for k, v in (_WRITE_OPTIONS | (_BLOOM_OPTIONS if indexed else {})).items():
             w = w.option(k, v)
         w.parquet(target)
@@ -157,7 +209,8 @@ class StoreFolder:
         """Write ``quads`` (a set of quads) as a new version; returns its number.
 
         The write lands in a folder no reader uses until Spark's job commit
-        marks it complete, so it lands whole or not at all. With ``files``
+        marks it complete, so it lands whole or not at all. It replaces what the
+        store holds when it begins; deltas written since then stay. With ``files``
         the rows are hash-partitioned on the quad id into that many files,
         which leaves the work that produces ``quads`` at full parallelism
         and gives a retried task the same rows.
@@ -165,34 +218,23 @@ class StoreFolder:
         stored = encode_unchecked(quads.select(*KEY))
         if files is not None:
             stored = stored.repartition(int(files), "quad_id")
-        stored = stored.sortWithinPartitions(*(order or DEFAULT_ORDER))
-        n = self._next()
-        self._write(stored, self._version_path(n), "errorifexists")
-        return n
+        return self._new_version(stored.sortWithinPartitions(*(order or DEFAULT_ORDER)), self._deltas())
 
-    def append(self, quads: DataFrame) -> int:
-        """Add the quads not yet stored to the current version (or save a
-        first version). Safe to retry: quads already there are skipped."""
-        cur = self.current()
+    def append(self, quads: DataFrame) -> None:
+        """Add the quads not yet stored (or save a first version). Safe to retry: quads already there are skipped."""
         incoming = quads.select(*KEY).where(no_null_terms(quads)).distinct()
-        if cur is None:
-            return self.save(incoming)
-        missing = absent_from(incoming, self.read_stored(cur))
-        if self._deltas(cur):  # an earlier removal must not hide what is added now
-            self._write_delta(missing, ADD)
-            return cur
-        self._write(encode_unchecked(missing).sortWithinPartitions(*DEFAULT_ORDER),
-                    self._version_path(cur), "append")
-        return cur
+        if self.current() is None:
+            self.save(incoming)
+        else:
+            self._write_delta(absent_from(incoming, self.scan()), ADD)
 
     def _write_delta(self, quads: DataFrame, op: str) -> None:
-        cur = self.current()
-        if cur is None:
-            cur = self.clear()
-        last = max((int(m[2]) for m in map(_DELTA.match, fs.list_dirs(self.spark, self.path))
-                    if m and int(m[1]) == cur), default=0)
-        name = f"v{cur:08d}-{last + 1:08d}-{op}-{uuid.uuid4().hex[:12]}"
-        self._write(encode_unchecked(quads.select(*KEY)), fs.join(self.path, name), "errorifexists")
+        if self.current() is None:
+            self.clear()
+        taken = map(_DELTA.match, fs.list_dirs(self.spark, fs.join(self.path, "deltas")))
+        n = max((int(m[1]) for m in taken if m), default=0) + 1
+        rows = quads.select(*KEY, F.lit(n).alias("delta"), F.lit(op).alias("op"))
+        self._write(rows, fs.join(self.path, "deltas", f"d{n:08d}-{uuid.uuid4().hex[:12]}"))
 
     def add_delta(self, quads: DataFrame) -> None:
         """Add quads without reading the store; repeats are collapsed on reading."""
@@ -209,20 +251,24 @@ class StoreFolder:
 
     # -- maintenance --------------------------------------------------------
     def target_files(self, file_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Number of files of about ``file_bytes`` that hold the current version."""
-        cur = self.current()
-        size = 0 if cur is None else fs.total_bytes(self.spark, self._version_path(cur))
+        """Number of files of about ``file_bytes`` that hold the current version and its deltas."""
+        cur, deltas = self._now()
+        paths = [self._version_path(cur)] if cur else []
+        size = sum(fs.total_bytes(self.spark, p) for p in [*paths, *(fs.join(self.path, "deltas", d) for d in deltas)])
         return max(1, -(-size // int(file_bytes)))
 
+    def _rewrite(self, arrange) -> int:
+        """A new version of the same contents, as ``arrange`` lays them out."""
+        cur, deltas = self._now()
+        held = self._manifest(cur)[1] if cur else set()
+        return self._new_version(arrange(self._with_deltas(cur, deltas)), held | deltas, cur, indexed=True)
+
     def compact(self, files: int | None = None) -> int:
-        """Rewrite the current version into at most ``files`` files (default:
+        """Rewrite the store into at most ``files`` files (default:
         files of about 256 MB) as a new version; contents unchanged, older
-        versions kept. Partitions are merged without a shuffle."""
-        files = files or self.target_files()
-        stored = self.read_stored().coalesce(int(files)).sortWithinPartitions(*DEFAULT_ORDER)
-        n = self._next()
-        self._write(stored, self._version_path(n), "errorifexists", indexed=True)
-        return n
+        versions kept. Partitions are merged without a shuffle. Adds and removals may go on meanwhile."""
+        files = int(files or self.target_files())
+        return self._rewrite(lambda stored: stored.coalesce(files).sortWithinPartitions(*DEFAULT_ORDER))
 
     def cluster(self, by: str, files: int | None = None) -> int:
         """Rewrite the current version clustered for one access path (one of
@@ -240,11 +286,8 @@ class StoreFolder:
         files = files or self.target_files()
         lead = ACCESS_PATHS[by]
         order = lead + [c for c in KEY if c not in lead]
-        stored = (self.read_stored().repartitionByRange(int(files), *[F.col(c) for c in order])
-                  .sortWithinPartitions(*order))
-        n = self._next()
-        self._write(stored, self._version_path(n), "errorifexists", indexed=True)
-        return n
+        return self._rewrite(lambda stored: stored.repartitionByRange(int(files), *[F.col(c) for c in order])
+                             .sortWithinPartitions(*order))
 
     def analyze(self) -> DataFrame:
         """Column statistics of the current version (see ``counts.analyze``)."""

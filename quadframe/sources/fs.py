@@ -25,6 +25,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def complete_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that a finished Spark job wrote, found in one listing."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    return [st.getPath().getParent().getName() for st in fs.globStatus(p) or []]
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> bool:
+    """Write a small text file; False, and nothing written, where the file exists already."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
+    out.write(bytearray("\n".join(lines).encode()))
+    out.close()
+    return True
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8").split("\n")
+    finally:
+        source.close()
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files directly in ``path`` (hidden ones excluded)."""
     fs, p = _fs(spark, path)

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from quadframe.plans import layout_jobs, maintenance_jobs, sqlite_jobs, store_jobs
+from quadframe.plans import change_jobs, exchange_jobs, layout_jobs, maintenance_jobs, sqlite_jobs, store_jobs
 
-MODULES = [store_jobs, layout_jobs, maintenance_jobs, sqlite_jobs]
+MODULES = [store_jobs, layout_jobs, maintenance_jobs, sqlite_jobs, change_jobs, exchange_jobs]
 
 
 def _jobs():
@@ -17,7 +17,7 @@ def _jobs():
         for name in dir(m):
             if name.endswith("_SQL") and name.isupper():
                 fn = getattr(m, name[:-4].lower(), None)
-                if callable(fn):
+                if callable(fn) and fn.__module__ == m.__name__:
                     out.append((m.__name__.rsplit(".", 1)[-1], name[:-4].lower(), fn,
                                 getattr(m, name)))
     return out
@@ -61,7 +61,9 @@ ODD = ["ingest_quad_dump", "quarantine_quad_dump", "validate_quads", "distinct_q
        "contains_quads", "add_quads", "upsert_quads", "remove_quads", "merge_graph_batches",
        "apply_change_log", "change_log_redeliveries", "import_graph_layout", "import_entities",
        "count_patterns_batch", "encode_quads", "graph_contains_quads", "entity_contains_quads",
-       "graph_count_pattern", "entity_count", "graph_merge_batches"]
+       "graph_count_pattern", "entity_count", "graph_merge_batches", "quad_history", "daily_change_feed", "store_diff",
+       "saved_store_history", "replace_graphs", "resource_table", "schema_profile", "typed_literals", "nquads_export",
+       "merge_same_resources", "reconcile_exports", "graph_repair"]
 
 
 @pytest.mark.parametrize("name", ODD)

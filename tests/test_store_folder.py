@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import as_set, quads
 from quadframe import QuadStore
+from quadframe.schema import KEY
 from quadframe.sources.folder import StoreFolder
 
 ROWS = [(f % 2 + 1, f"ex:g{f % 3}", f"ex:s{f}", f"ex:p{f % 5}", f"ex:o{f % 7}") for f in range(200)]
@@ -49,7 +50,8 @@ def test_append_is_safe_to_retry(spark, folder):
 
 
 def test_compact_rewrites_into_fewer_files(spark, folder):
-    for i in range(0, 200, 40):
+    folder.save(quads(spark, ROWS[:40]).repartition(5))
+    for i in range(40, 200, 40):
         folder.append(quads(spark, ROWS[i:i + 40]))
     before = len(folder.version_files())
     folder.compact(files=1)
@@ -136,5 +138,89 @@ def test_high_cardinality_ids_get_bloom_filters(spark, folder):
     assert folder.open().select(s="ex:s-missing").count() == 0
     # a small addition stays small
     folder.add_delta(many.limit(10))
-    delta = [d for d in os.listdir(folder.path) if "-add-" in d][0]
-    assert sum(e.stat().st_size for e in os.scandir(os.path.join(folder.path, delta))) < 20_000
+    deltas = os.path.join(folder.path, "deltas")
+    assert sum(e.stat().st_size for d in os.listdir(deltas) for e in os.scandir(os.path.join(deltas, d))) < 20_000
+
+
+def test_a_delta_written_during_a_compaction_stays(spark, folder):
+    folder.save(quads(spark, ROWS[:100]))
+    folder.add_delta(quads(spark, ROWS[100:110]))
+    arrange = folder._rewrite
+
+    def slow(layout):
+        def late(stored):
+            # The rows to compact are chosen; now the store changes.
+            folder.add_delta(quads(spark, ROWS[110:120]))
+            folder.remove(quads(spark, ROWS[:1] + ROWS[105:106]))
+            return layout(stored)
+        return arrange(late)
+
+    folder._rewrite = slow
+    folder.compact(files=1)
+    del folder._rewrite
+    want = set(ROWS[1:120]) - {ROWS[105]}
+    assert as_set(folder.scan()) == want and folder.scan().count() == len(want)
+    folder.compact(files=1)
+    assert as_set(folder.scan()) == want and as_set(folder._saved(folder.current()).select(*KEY)) == want
+
+
+def test_a_failed_compaction_changes_nothing(spark, folder):
+    folder.save(quads(spark, ROWS[:50]))
+    folder.remove(quads(spark, ROWS[:5]))
+    with pytest.raises(Exception):
+        folder._rewrite(lambda stored: stored.withColumn("object", F.raise_error(F.lit("disk gone")).cast("string")))
+    assert as_set(folder.scan()) == set(ROWS[5:50])
+    folder.compact()
+    assert as_set(folder.scan()) == set(ROWS[5:50])
+
+
+def test_the_plan_does_not_grow_with_the_deltas(spark, folder):
+    folder.save(quads(spark, ROWS[:10]))
+    sizes = []
+    for n in (2, 20):
+        while len(folder._deltas()) < n:
+            folder.add_delta(quads(spark, ROWS[n:n + 1]))
+        sizes.append(_plan(folder.scan()).count("\n"))
+    assert sizes[0] == sizes[1]
+
+
+def replay(spark, old, calls):
+    """The quads of a version after the calls of a diff."""
+    rows = [tuple(r) for r in calls.collect()]
+    assert len(rows) == len(set(rows))
+    removed, added = ({r[1:] for r in rows if r[0] == op} for op in ("remove", "add"))
+    assert removed <= old and not added & old
+    return old - removed | added
+
+
+def test_a_diff_turns_one_version_into_another(spark, folder):
+    kept = ROWS[:60] + [(2, *ROWS[0][1:])]
+    first = folder.save(quads(spark, kept))
+    other = folder.save(quads(spark, ROWS[20:90]))
+    assert replay(spark, set(kept), folder.diff(first, other)) == set(ROWS[20:90])
+    assert replay(spark, set(ROWS[20:90]), folder.diff(other, first)) == set(kept)
+    assert folder.diff(first, first).count() == folder.diff(other, other).count() == 0
+    # A rewritten version differs by its deltas alone.
+    folder.add_delta(quads(spark, ROWS[85:95] + ROWS[85:86]))
+    folder.remove(quads(spark, ROWS[20:22] + ROWS[:3] + ROWS[94:95]))
+    folder.compact()
+    last = folder.cluster("s", files=2)
+    want = set(ROWS[22:94])
+    assert as_set(folder.scan()) == want
+    assert replay(spark, set(ROWS[20:90]), folder.diff(other, last)) == want
+    assert replay(spark, want, folder.diff(last, other)) == set(ROWS[20:90])
+    assert replay(spark, set(kept), folder.diff(first, last)) == want
+
+
+def test_history_lists_the_deltas_that_touched_a_quad(spark, folder):
+    a, b, c, d = ROWS[:4]
+    saved = folder.save(quads(spark, [a, b]))
+    folder.remove(quads(spark, [a, c]))
+    folder.add_delta(quads(spark, [a, b, c, c]))
+    folder.remove(quads(spark, [c, d]))
+    folder.append(quads(spark, [a, b]))
+    folder.append(quads(spark, [d]))
+    want = {(*a, 1, "remove"), (*a, 2, "add"), (*c, 2, "add"), (*c, 3, "remove"), (*d, 5, "add")}
+    assert as_set(folder.history()) == want
+    folder.compact()
+    assert as_set(folder.history()) == set() and as_set(folder.history(saved)) == want
