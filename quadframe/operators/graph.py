@@ -15,12 +15,12 @@ execution's skew-join handling splits such a partition on the edge side.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.operators.pattern import Pattern
+from quadframe.operators.setops import Growing
 from quadframe.schema import (
     KEY,
     LITERAL,
@@ -82,12 +82,20 @@ def edge_condition(pat: Pattern) -> Column:
     return out
 
 
-@dataclass(frozen=True)
 class GraphLayout:
-    """Nodes (node_id, label, value) and edges (src, dst, predicate, context)."""
+    """Nodes (node_id, label, value) and edges (src, dst, predicate, context), each a set."""
 
-    nodes: DataFrame
-    edges: DataFrame
+    def __init__(self, nodes: DataFrame | Growing, edges: DataFrame | Growing):
+        self._nodes = nodes if isinstance(nodes, Growing) else Growing(nodes)
+        self._edges = edges if isinstance(edges, Growing) else Growing(edges)
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self._nodes.rows
+
+    @property
+    def edges(self) -> DataFrame:
+        return self._edges.rows
 
     def checkpoint(self) -> "GraphLayout":
         """The same layout with its lineage cut: both tables computed once and
@@ -95,8 +103,9 @@ class GraphLayout:
         cluster), so later work restarts from the written files."""
         from quadframe.plans.workspace import work_dir
 
-        work_dir(self.nodes.sparkSession)
-        return GraphLayout(self.nodes.checkpoint(eager=True), self.edges.checkpoint(eager=True))
+        nodes, edges = self.nodes, self.edges
+        work_dir(nodes.sparkSession)
+        return GraphLayout(nodes.checkpoint(eager=True), edges.checkpoint(eager=True))
 
     @classmethod
     def of(cls, quads: DataFrame) -> "GraphLayout":
@@ -105,9 +114,8 @@ class GraphLayout:
 
     def add(self, quads: DataFrame) -> "GraphLayout":
         """Add quads, creating only the nodes and edges that are missing."""
-        other = GraphLayout.of(quads)
-        return GraphLayout(self.nodes.unionByName(other.nodes).distinct(),
-                           self.edges.unionByName(other.edges).distinct())
+        q = quads.select(*KEY)
+        return GraphLayout(self._nodes.add(nodes_of(q)), self._edges.add(edges_of(q)))
 
     def remove(self, pat: Pattern) -> "GraphLayout":
         """Delete matching edges and keep every node; the empty pattern
@@ -115,7 +123,7 @@ class GraphLayout:
         if pat.is_empty:
             return self.clear()
         keep = ~F.coalesce(edge_condition(pat), F.lit(False))
-        return GraphLayout(self.nodes, self.edges.where(keep))
+        return GraphLayout(self._nodes, self._edges.each(lambda edges: edges.where(keep)))
 
     def clear(self) -> "GraphLayout":
         return GraphLayout(self.nodes.limit(0), self.edges.limit(0))

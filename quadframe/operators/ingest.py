@@ -9,7 +9,7 @@ literal with the same text are two quads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.functions.terms import reject_reason
@@ -27,11 +27,11 @@ def rejected(raw: DataFrame, max_len: int | None = None) -> DataFrame:
     return with_reason(raw, max_len).where(F.col("reason").isNotNull())
 
 
-def valid_quads(raw: DataFrame, max_len: int | None = None) -> DataFrame:
-    """The quads of valid records, context defaulted, repeats kept."""
+def valid_quads(raw: DataFrame, max_len: int | None = None, keep: dict[str, Column] | None = None) -> DataFrame:
+    """The quads of valid records, context defaulted, repeats kept; ``keep`` adds columns made from the records."""
     ok = raw.where(reject_reason(max_len).isNull())
     return ok.select("flavor", F.coalesce("context", F.lit(DEFAULT_CONTEXT)).alias("context"),
-                     "subject", "predicate", "object")
+                     "subject", "predicate", "object", *[c.alias(name) for name, c in (keep or {}).items()])
 
 
 def ingest(raw: DataFrame, max_len: int | None = None) -> DataFrame:

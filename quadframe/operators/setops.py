@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from quadframe.schema import DEFAULT_CONTEXT, KEY, TERMS
 
+SLOTS = 1 << 20
+
 
 def quads_only(df: DataFrame) -> DataFrame:
     """The five quad columns, in order."""
@@ -35,27 +37,49 @@ def distinct_quads(df: DataFrame) -> DataFrame:
     return df.select(*KEY).distinct()
 
 
-def add_quads(store: DataFrame, new: DataFrame) -> DataFrame:
-    """Set union: the store plus every incoming quad it does not hold yet.
+class Growing:
+    """A set of rows, and what was added to it since, kept apart until they are read.
 
-    Quads with a null term are not quads and are ignored. Adding a present
-    quad changes nothing, and adding the same table twice gives the same
-    store. The plan names both sides once, and Spark merges the unions of
-    chained adds under one ``distinct``.
+    However many tables are added one after another, the plan names the set itself twice: once
+    to keep its rows and once to find those that an added row equals. Finding them needs
+    no shuffle of the set. The added rows mark some of ``SLOTS`` numbers, a table small enough
+    for every task whatever was added, and only rows of the set with a marked number go on to the exact comparison.
     """
-    return store.select(*KEY).unionByName(new.select(*KEY).where(no_null_terms(new))).distinct()
 
+    def __init__(self, held: DataFrame, added: DataFrame | None = None):
+        self._held, self._added = held, added
+
+    def add(self, rows: DataFrame) -> "Growing":
+        return Growing(self._held, rows if self._added is None else self._added.unionByName(rows))
+
+    def each(self, change) -> "Growing":
+        """The set after ``change``, a function of a table that looks at one row at a time."""
+        return Growing(change(self._held), None if self._added is None else change(self._added))
+
+    @property
+    def rows(self) -> DataFrame:
+        if self._added is None:
+            return self._held
+        held = self._held.select(*self._added.columns)
+        return held.unionByName(absent_from(self._added.distinct(), held))
 
-def absent_from(incoming: DataFrame, store: DataFrame) -> DataFrame:
-    """The rows of ``incoming`` (a set of quads) that ``store`` does not hold.
 
-    The store is semi-joined with the incoming quads first: when the incoming
-    side is small, adaptive execution broadcasts it and the store streams past
-    without being shuffled; the few quads found are then removed from the
-    incoming side, whose partitioning the final anti join reuses.
+def absent_from(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` (a set) that the set ``held`` does not contain; nulls equal nulls."""
+    slot = F.pmod(F.xxhash64(*incoming.columns), F.lit(SLOTS)).cast("int").alias("_slot")
+    marked = incoming.select(slot).distinct()  # at most SLOTS rows of one number
+    near = held.withColumn("_slot", slot).join(F.broadcast(marked), "_slot", "left_semi").select(*incoming.columns)
+    same = reduce(and_, [F.col(f"_new.{c}").eqNullSafe(F.col(f"_held.{c}")) for c in incoming.columns])
+    return incoming.alias("_new").join(near.alias("_held"), same, "left_anti")
+
+
+def add_quads(store: DataFrame, new: DataFrame) -> DataFrame:
+    """Set union: the store (a set of quads) plus every incoming quad it does not hold yet.
+
+    Quads with a null term are not quads and are ignored. Adding a present
+    quad changes nothing, and adding the same table twice gives the same store.
     """
-    present = store.select(*KEY).join(incoming, KEY, "left_semi")
-    return incoming.join(present, KEY, "left_anti")
+    return Growing(store.select(*KEY)).add(new.select(*KEY).where(no_null_terms(new))).rows
 
 
 def remove_quads(store: DataFrame, quads: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from quadframe.operators import ingest as ing
 from quadframe.plans import oracle_sql as q
 from quadframe.plans.store_jobs import CONTAINS_QUADS_SQL, CORE, HUB3, entity_quads, raw_quads, store_from_dump
 from quadframe.plans.workspace import job_dir, table
-from quadframe.schema import KEY, STORED
+from quadframe.schema import KEY, QUAD, STORED
 from quadframe.sources import fs
 from quadframe.sources import raw as rd
 from quadframe.sources.folder import StoreFolder
@@ -129,13 +129,13 @@ OPTIMIZE_COMPACT_SQL = S_SQL
 
 def load_monthly(spark: SparkSession, base: str, folder: StoreFolder) -> None:
     """Load the raw dump into ``folder`` one load month at a time, as an
-    incremental loader does; every month's append adds its own files."""
+    incremental loader does; every month's append adds its own files.
+    The dump is read once and split by month."""
+    split = fs.join(job_dir(spark, "months"), "quads")
     raw = raw_quads(spark, base)
-    month = F.date_trunc("month", F.col("loaded_at"))
-    # A handful of months: the distinct load months of the dump.
-    months = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect())
-    for m in months:
-        folder.append(ing.valid_quads(raw.where(month == F.lit(m))))
+    ing.valid_quads(raw, keep={"month": F.date_format("loaded_at", "yyyy-MM")}).write.partitionBy("month").parquet(split)
+    for month in sorted(fs.list_dirs(spark, split)):
+        folder.append(spark.read.schema(QUAD).parquet(fs.join(split, month)))
 
 
 def optimize_compact(spark: SparkSession, base: str) -> DataFrame:

@@ -21,12 +21,16 @@ from quadframe.schema import KEY, QUAD
 
 
 class QuadStore:
-    def __init__(self, df: DataFrame, ids: bool = False):
-        self._df = df
-        # True when the frame carries stored term ids (``<term>_id``) that
-        # patterns may also compare, to skip data in a saved store.
+    def __init__(self, df: DataFrame | _set.Growing, ids: bool = False):
+        """A store of the distinct quads ``df``. ``ids`` is true when the frame carries stored term
+        ids (``<term>_id``) that patterns may also compare, to skip data in a saved store."""
+        self._quads = df if isinstance(df, _set.Growing) else _set.Growing(df)
         self._ids = ids
 
+    @property
+    def _df(self) -> DataFrame:
+        return self._quads.rows
+
     def checkpoint(self) -> "QuadStore":
         """The same store with its lineage cut: computed once and written to
         the session's checkpoint folder (``spark.checkpoint.dir``, shared
@@ -34,8 +38,9 @@ class QuadStore:
         the plan restarts from the written files."""
         from quadframe.plans.workspace import work_dir
 
-        work_dir(self._df.sparkSession)
-        return QuadStore(self._df.checkpoint(eager=True), self._ids)
+        df = self._df
+        work_dir(df.sparkSession)
+        return QuadStore(df.checkpoint(eager=True), self._ids)
 
     # -- construction -------------------------------------------------------
     @classmethod
@@ -56,13 +61,12 @@ class QuadStore:
     def select(self, c=None, s=None, p=None, o=None, l=None) -> DataFrame:
         """Quads matching the pattern; binding both ``o`` and ``l`` raises
         ``QuadStoreError`` before any data is read."""
-        pat = Pattern(c, s, p, o, l)
-        return self._df.where(pat.condition(with_ids=self._ids)).select(*KEY)
+        return self.match(c, s, p, o, l).df
 
     def match(self, c=None, s=None, p=None, o=None, l=None) -> "QuadStore":
         """The matches as a store of their own, so calls chain and count."""
-        pat = Pattern(c, s, p, o, l)
-        return QuadStore(self._df.where(pat.condition(with_ids=self._ids)), self._ids)
+        cond = Pattern(c, s, p, o, l).condition(with_ids=self._ids)
+        return QuadStore(self._quads.each(lambda df: df.where(cond)), self._ids)
 
     def count(self) -> int:
         return self._df.count()
@@ -86,7 +90,12 @@ class QuadStore:
     def add(self, quads: DataFrame | None) -> "QuadStore":
         if quads is None:
             return self
-        return QuadStore(_set.add_quads(self._df, quads))
+        new = quads.select(*KEY).where(_set.no_null_terms(quads))
+        return QuadStore(self._plain().add(new))
+
+    def _plain(self) -> _set.Growing:
+        """The quads without stored ids, so that others can join them."""
+        return self._quads.each(lambda df: df.select(*KEY)) if self._ids else self._quads
 
     def merge_graph(self, triples: DataFrame | None, context: str | None = None) -> "QuadStore":
         """Union a graph's triples in under ``context`` (or their graph column,
@@ -101,7 +110,7 @@ class QuadStore:
     def remove(self, quads: DataFrame | None) -> "QuadStore":
         if quads is None:
             return self
-        return QuadStore(_set.remove_quads(self._df, quads))
+        return QuadStore(self._quads.each(lambda df: _set.remove_quads(df, quads)))
 
     def remove_matching(self, c=None, s=None, p=None, o=None, l=None) -> "QuadStore":
         """Remove every quad matching the pattern; the empty pattern empties
@@ -110,7 +119,7 @@ class QuadStore:
         if pat.is_empty:
             return self.clear()
         keep = ~F.coalesce(pat.condition(with_ids=self._ids), F.lit(False))
-        return QuadStore(self._df.where(keep), self._ids)
+        return QuadStore(self._quads.each(lambda df: df.where(keep)), self._ids)
 
     def clear(self) -> "QuadStore":
         """An empty store with the same schema."""

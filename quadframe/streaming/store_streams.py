@@ -170,3 +170,32 @@ def store_with_changes(base: DataFrame, log: DecisionLog) -> DataFrame:
 
 def compact_decisions(log: DecisionLog) -> int:
     return log.compact()
+
+
+class LiveStore:
+    """A saved store that streams of change calls keep up to date, and that can be compacted meanwhile.
+
+    The calls' decisions are recorded beside the saved versions and applied on reading. A compaction folds
+    those of the moment into a new version, but keeps them: a decision applied twice changes nothing, and
+    a late call must still meet the higher one that it can't override. So calls may be recorded before,
+    during and after a compaction, and a failed compaction leaves all as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = StoreFolder(spark, fs.join(path, "store"))
+        self.log = DecisionLog(spark, fs.join(path, "calls"))
+
+    def start(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Apply a stream of add and remove calls."""
+        return start_change_stream(changes, self.log, checkpoint, trigger)
+
+    def scan(self) -> DataFrame:
+        """Every quad after all calls recorded so far. The saved version is looked up before the
+        decisions, so it never holds one that is missing among them."""
+        saved = self.folder.scan()
+        return store_with_changes(saved, self.log)
+
+    def compact(self, files: int | None = None) -> int:
+        """Write a new version, of about 256 MB a file unless ``files`` is given, and fold the recorded decisions into one table."""
+        self.log.compact()
+        return self.folder.save(self.scan(), files or self.folder.target_files())

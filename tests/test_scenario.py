@@ -1,7 +1,7 @@
-"""End-to-end scenario of a quad store's life: clear, add, merge unnamed
-graphs, remove one quad and quads by pattern, test membership, select by
-every shape, compact, scan and remove everything. Counts and rows are
-checked against a Python set of the same quads."""
+"""A store through its working life, on irregular rows: patterns of every shape, unnamed graphs,
+rejected patterns, and a folder that takes adds, removals and a rewrite."""
+
+import itertools
 
 import pytest
 
@@ -9,161 +9,76 @@ from conftest import as_set, quads
 from quadframe import DEFAULT_CONTEXT, QuadStore, QuadStoreError
 from quadframe.sources.folder import StoreFolder
 
-
-def build(i):
-    """Two quads for index i: a resource object and a literal object, each in
-    its own context, so a pattern missing a condition would match more."""
-    return [(1, f"shop:stock/{i}", f"shop:item/{i}", f"shop:has/{i}", f"shop:part/{i}"),
-            (2, f"shop:stock/{i}", f"shop:item/{i}", f"shop:has/{i}", f"label {i}@en")]
-
-
-@pytest.fixture(scope="module")
-def loaded(spark):
-    rows = [q for i in range(250) for q in build(i)]
-    store = QuadStore.empty(spark).add(quads(spark, rows))
-    return store, set(rows)
-
-
-def test_clear_then_add(spark, loaded):
-    store, rows = loaded
-    assert QuadStore.empty(spark).count() == 0
-    assert store.count() == 500
-    again = store.add(quads(spark, build(7)))
-    assert again.count() == 500
-    assert as_set(again.df) == rows
-
-
-def test_merge_unnamed_graphs(spark, loaded):
-    store, rows = loaded
-    g1 = spark.createDataFrame([(1, "ex:gs1", "ex:gp1", "ex:go1")],
-                               "flavor INT, subject STRING, predicate STRING, object STRING")
-    g2 = spark.createDataFrame([(2, "ex:gs2", "ex:gp2", "hello")],
-                               "flavor INT, subject STRING, predicate STRING, object STRING")
-    s1 = store.merge_graph(g1.selectExpr("CAST(NULL AS STRING) AS graph", "*"))
-    assert s1.count() == 501
-    s2 = s1.merge_graph(g2, context=None).merge_graph(g1, context="ex:named")
-    assert s2.count() == 503
-    assert s2.contains(1, DEFAULT_CONTEXT, "ex:gs1", "ex:gp1", "ex:go1")
-    assert s2.contains(1, "ex:named", "ex:gs1", "ex:gp1", "ex:go1")
-    # merging again adds nothing
-    assert s2.merge_graph(g2).count() == 503
-
-
-def test_remove_present_and_absent(spark, loaded):
-    store, rows = loaded
-    one = quads(spark, [build(3)[0]])
-    gone = store.remove(one)
-    assert gone.count() == 499
-    assert gone.remove(one).count() == 499
-    assert as_set(gone.df) == rows - {build(3)[0]}
-
-
-SHAPES = [
-    # (pattern, index whose quads match)
-    (dict(c="shop:stock/10"), 2), (dict(s="shop:item/11"), 2), (dict(p="shop:has/12"), 2),
-    (dict(o="shop:part/13"), 1), (dict(l="label 14@en"), 1), (dict(c="shop:stock/15", s="shop:item/15"), 2),
-    (dict(c="shop:stock/16", p="shop:has/16"), 2), (dict(c="shop:stock/17", o="shop:part/17"), 1),
-    (dict(c="shop:stock/18", l="label 18@en"), 1), (dict(s="shop:item/19", p="shop:has/19"), 2),
-    (dict(s="shop:item/20", o="shop:part/20"), 1), (dict(s="shop:item/21", l="label 21@en"), 1),
-    (dict(p="shop:has/22", o="shop:part/22"), 1), (dict(p="shop:has/23", l="label 23@en"), 1),
-    (dict(c="shop:stock/24", s="shop:item/24", p="shop:has/24"), 2),
-    (dict(c="shop:stock/25", s="shop:item/25", o="shop:part/25"), 1),
-    (dict(c="shop:stock/26", s="shop:item/26", l="label 26@en"), 1),
-    (dict(c="shop:stock/27", p="shop:has/27", o="shop:part/27"), 1),
-    (dict(c="shop:stock/28", p="shop:has/28", l="label 28@en"), 1),
-    (dict(s="shop:item/29", p="shop:has/29", o="shop:part/29"), 1),
-    (dict(s="shop:item/30", p="shop:has/30", l="label 30@en"), 1),
-    (dict(c="shop:stock/31", s="shop:item/31", p="shop:has/31", o="shop:part/31"), 1),
-    (dict(c="shop:stock/32", s="shop:item/32", p="shop:has/32", l="label 32@en"), 1),
+# Made-up facts of two museums. Terms recur in different places: "loan" is a text and a
+# resource, m:rome a context, a subject and an object.
+FACTS = [
+    (1, "m:rome", "m:vase", "m:kind", "m:pottery"), (1, "m:rome", "m:vase", "m:seen", "m:oslo"),
+    (1, "m:oslo", "m:vase", "m:kind", "m:pottery"), (2, "m:oslo", "m:vase", "m:note", "loan"),
+    (1, "m:oslo", "m:vase", "m:note", "loan"), (2, "m:oslo", "m:mask", "m:note", "loan"),
+    (1, "m:oslo", "m:mask", "m:seen", "m:rome"), (1, DEFAULT_CONTEXT, "m:rome", "m:near", "m:oslo"),
+    (2, DEFAULT_CONTEXT, "m:rome", "m:note", ""), (2, "m:rome", "m:vase", "m:note", "loan"),
 ]
+PLACES = {"c": 1, "s": 2, "p": 3}
 
 
-def _py_match(q, c=None, s=None, p=None, o=None, l=None):
-    f, qc, qs, qp, qo = q
-    return ((c is None or qc == c) and (s is None or qs == s) and (p is None or qp == p)
-            and (o is None or (f == 1 and qo == o)) and (l is None or (f == 2 and qo == l)))
-
-
-@pytest.mark.parametrize("pat,n", SHAPES, ids=["".join(p) for p, _ in SHAPES])
-def test_select_and_remove_by_shape(spark, loaded, pat, n):
-    store, rows = loaded
-    want = {q for q in rows if _py_match(q, **pat)}
-    assert len(want) == n
-    assert as_set(store.select(**pat)) == want
-    assert store.match(**pat).count() == n
-    left = store.remove_matching(**pat)
-    assert as_set(left.df) == rows - want
-    # removing again changes nothing
-    assert left.remove_matching(**pat).count() == 500 - n
+@pytest.fixture(scope="module")
+def store(spark):
+    return QuadStore.empty(spark).add(quads(spark, FACTS[:6])).add(quads(spark, FACTS[4:]))
 
 
-def test_remove_shapes_in_sequence(spark, loaded):
-    store, rows = loaded
-    for pat, _ in SHAPES:
-        store = store.remove_matching(**pat)
-        rows = {q for q in rows if not _py_match(q, **pat)}
-    assert as_set(store.df) == rows
-    assert store.count() == 500 - sum(n for _, n in SHAPES)
+def holds(fact, pattern):
+    kind = {"o": 1, "l": 2}
+    return all(fact[PLACES[k]] == v if k in PLACES else (fact[0], fact[4]) == (kind[k], v) for k, v in pattern.items())
 
 
-def test_contains_and_misses(spark, loaded):
-    store, _ = loaded
-    assert store.contains(1, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
-    assert not store.contains(1, "shop:stock/6", "shop:item/5", "shop:has/5", "shop:part/5")
-    assert not store.contains(2, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
-    assert not store.contains(None, "shop:stock/5", "shop:item/5", "shop:has/5", "shop:part/5")
-    assert store.select(c="ex:nowhere").count() == 0
+def shapes():
+    """Every set of bound places, bound to the terms of a fact that fits."""
+    for n in range(1, 5):
+        for bound in itertools.combinations("cspol", n):
+            if not {"o", "l"} <= set(bound):
+                fact = next(f for f in FACTS[3:] if f[0] == (1 if "o" in bound else 2 if "l" in bound else f[0]))
+                yield {k: fact[PLACES[k]] if k in PLACES else fact[4] for k in bound}
 
 
-def test_o_and_l_together_is_rejected(loaded):
-    store, _ = loaded
-    with pytest.raises(QuadStoreError):
-        store.select(o="shop:part/1", l="label 1@en")
-    with pytest.raises(QuadStoreError):
-        store.remove_matching(o="shop:part/1", l="label 1@en")
+def test_every_shape_selects_and_removes_what_fits(spark, store):
+    patterns = list(shapes())
+    assert len(patterns) == 23
+    for pattern in patterns:
+        fits = {f for f in FACTS if holds(f, pattern)}
+        assert fits and as_set(store.select(**pattern)) == fits
+        assert as_set(store.remove_matching(**pattern).df) == set(FACTS) - fits
+    assert store.match().count() == len(FACTS) and store.remove_matching().count() == 0
 
 
-def test_save_compact_scan_and_remove_all(spark, loaded, tmp_folder):
-    store, rows = loaded
-    folder = StoreFolder(spark, tmp_folder + "/store")
-    folder.save(store.df, files=4)
-    folder.compact(files=1)
-    assert len(folder.version_files()) == 1
-    assert as_set(folder.scan()) == rows
-    assert folder.open().match(c="shop:stock/9").count() == 2
-    emptied = folder.open().remove_matching()
-    assert emptied.count() == 0
-    folder.save(emptied.df)
-    assert folder.open().count() == 0
+def test_a_pattern_has_a_resource_or_a_literal(store):
+    for call in (store.select, store.match, store.remove_matching):
+        with pytest.raises(QuadStoreError):
+            call(s="m:vase", o="loan", l="loan")
 
 
-# Made-up loans of a library: who borrowed what, per branch.
-LOANS = [(1, f"lib:branch/{b}", f"lib:reader/{r}", "lib:borrowed", f"lib:book/{(b * 7 + r) % 11}")
-         for b in range(3) for r in range(5)]
-NOTES = [(2, f"lib:branch/{b}", f"lib:reader/{r}", "lib:note", "returned late@en") for b in range(3) for r in (0, 3)]
+def test_exact_membership(store):
+    assert all(store.contains(*fact) for fact in FACTS)
+    near = [(2, *FACTS[0][1:]), (1, "m:Rome", *FACTS[0][2:]), (1, "m:rome", "m:vase ", *FACTS[0][3:]), (1, None, *FACTS[0][2:])]
+    assert not any(store.contains(*quad) for quad in near)
 
 
-def test_a_branch_is_merged_cleaned_and_archived(spark, tmp_folder):
-    store = QuadStore.empty(spark).add(quads(spark, LOANS)).add(quads(spark, NOTES + LOANS[:4]))
-    assert store.count() == 21
-    visit = spark.createDataFrame([(1, "lib:reader/9", "lib:visited", "lib:branch/2")],
+def test_a_graph_joins_under_its_own_or_the_default_name(spark, store):
+    graph = spark.createDataFrame([(1, "m:rome", "m:near", "m:oslo"), (2, "m:cup", "m:note", "new")],
                                   "flavor INT, subject STRING, predicate STRING, object STRING")
-    store = store.merge_graph(visit, context="lib:visits").merge_graph(visit)
-    assert as_set(store.select(s="lib:reader/9")) == {
-        (1, c, "lib:reader/9", "lib:visited", "lib:branch/2") for c in ("lib:visits", DEFAULT_CONTEXT)}
-    store = store.remove(quads(spark, [NOTES[0], (1, *NOTES[1][1:])]))  # the second has the wrong flavor
-    assert store.select(l="returned late@en").count() == 5
-    store = store.remove_matching(c="lib:branch/1")
-    assert store.count() == 23 - 1 - 7
-    folder = StoreFolder(spark, tmp_folder + "/library")
-    folder.save(store.df)
-    before = folder.version_files()
-    folder.remove(quads(spark, [LOANS[0], LOANS[5]]))  # the second went with its branch
-    assert folder.version_files() == before and folder.scan().count() == 14
-    folder.append(quads(spark, [LOANS[0], LOANS[1]]))
-    folder.remove(quads(spark, [LOANS[2]]))
-    folder.add_delta(quads(spark, [LOANS[3], LOANS[3]]))
-    want = as_set(store.df) - {LOANS[2]}
-    assert as_set(folder.scan()) == want and folder.scan().count() == 14
+    merged = store.merge_graph(graph).merge_graph(graph, context="m:bergen").merge_graph(graph)
+    assert as_set(merged.df) == set(FACTS) | {(2, DEFAULT_CONTEXT, "m:cup", "m:note", "new")} | {
+        (1, "m:bergen", "m:rome", "m:near", "m:oslo"), (2, "m:bergen", "m:cup", "m:note", "new")}
+
+
+def test_a_saved_store_takes_changes_and_a_rewrite(spark, store, tmp_folder):
+    folder = StoreFolder(spark, f"{tmp_folder}/museums")
+    folder.save(store.df, files=3)
+    kept = folder.version_files()
+    folder.remove(quads(spark, [FACTS[3], FACTS[8], (2, *FACTS[0][1:])]))  # the last has the wrong flavor
+    folder.append(quads(spark, [FACTS[8], FACTS[9]]))
+    folder.add_delta(quads(spark, [FACTS[0], (1, "m:oslo", "m:cup", "m:kind", "m:glass")]))
+    want = set(FACTS) - {FACTS[3]} | {(1, "m:oslo", "m:cup", "m:kind", "m:glass")}
+    assert folder.version_files() == kept and as_set(folder.scan()) == want and folder.scan().count() == len(want)
     folder.compact(files=1)
-    assert as_set(folder.scan()) == want and len(folder.version_files()) == 1
+    assert len(folder.version_files()) == 1 and as_set(folder.scan()) == want
+    assert as_set(folder.open().select(p="m:kind")) == {f for f in want if f[3] == "m:kind"}
