@@ -5,9 +5,10 @@ Both steps are linear support vector machines, one for each pair of classes,
 over the letter trigrams of the whole text; the class that wins most pairs is
 taken, the larger margins deciding ties.
 
-A model learns from at most ``per_language`` labelled rows of each language.
-Rows without a text, a label or a letter are not learned from. Prediction looks
-at the text alone: null, empty and letterless texts are ``und`` with score 0.
+A model learns from at most ``per_language`` labelled rows of each language, and ``SAMPLE`` in all,
+which take 8 KB each on the driver. Rows without a text, a label or a letter are not learned from.
+Prediction looks at the text alone: null, empty and letterless texts are ``und`` with score 0, and so is
+every text where there was nothing to learn from. Letters are those of the Unicode categories L.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 4096
 UNKNOWN = "und"
+SAMPLE = 20_000
 
 # Two-letter codes by family; any other label is a family of its own.
 FAMILIES = {
@@ -36,10 +38,13 @@ FAMILIES = {
     "celtic": "br cy ga gd",
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def family(language: str) -> str:
     return _FAMILY.get(re.split("[-_]", language.lower())[0], language)
 
@@ -97,7 +102,7 @@ class LanguageModel:
     languages: dict[str, Duel]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         x = features(text)
         kin, sure = self.families.decide(x)
@@ -110,21 +115,22 @@ def train(labelled: DataFrame, per_language: int = 250) -> LanguageModel:
     labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel(Duel([], np.empty((0, 0))), {})
+    per_language = min(per_language, max(SAMPLE // len(counts), 2))
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / float(1 << 30)
 
     def measure(batches):
         for pdf in batches:
-            pdf = pdf[pdf["text"].map(lambda t: bool(_LETTER.search(t)))]
-            yield pd.DataFrame({"lang": pdf["lang"], "x": [features(t).tobytes() for t in pdf["text"]]})
+            pdf = pdf[[has_letter(t) for t in pdf["text"]]]
+            yield pd.DataFrame({"lang": pdf["lang"], "x": [features(t).astype(np.float16).tobytes() for t in pdf["text"]]})
 
     sample = (labelled.filter(draw < share[F.col("lang")]).select("text", "lang")
               .mapInPandas(measure, "lang STRING, x BINARY")
               .limit(2 * per_language * len(counts)).toPandas().sort_values(["lang", "x"]))
     if sample.empty:
-        raise ValueError("no labelled text with a letter to learn from")
-    x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(len(sample), BUCKETS)
+        return LanguageModel(Duel([], np.empty((0, 0))), {})
+    x = np.frombuffer(b"".join(sample["x"]), np.float16).reshape(len(sample), BUCKETS).astype(np.float32)
     languages = sample["lang"].to_numpy(object)
     families = np.array([family(lang) for lang in languages], object)
     return LanguageModel(Duel.learn(x, families),

@@ -1,13 +1,14 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
-Mail addresses, IPv4 and IPv6 addresses, card, phone and account numbers, secret tokens and
-names after a title are found by one regular expression. Each distinct value of
+Mail addresses, IPv4 and IPv6 addresses, card, phone and account numbers, secret tokens, private keys and
+names after a title or words such as "my name is" are found by one regular expression. Tokens and keys may have any length. Each distinct value of
 the whole corpus gets one surrogate, made from a keyed hash: letters replace
 letters of the same case, digits replace digits, separators stay, card numbers
 keep whether their check digit holds, names keep their script and gender. The
 same number in two formats, or a name with and without its first name, stays
-recognisably the same. A name found after a title is replaced wherever else it
-stands in the document as a whole word with a capital.
+recognisably the same; phone numbers are told apart by their last nine digits and keep those before them.
+A name so found is replaced wherever else it stands in the document as a whole word with a capital,
+but for the name of a month in a date.
 
 A table of all values holds the surrogates apart: where two values would get
 one surrogate, or a surrogate equals a value of the corpus, all but one are
@@ -28,13 +29,18 @@ from quadframe.plans.workspace import job_dir
 _FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|Signora|Госпожа|госпожа|Κυρία|κυρία"
 _MALE = "Mr|Monsieur|Herr|Herrn|Señor|Sr|Signor|Господин|господин|Κύριος|κύριος"
 _TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?(?: (?:Dr|Prof)\b\.?)*"
+# What people say before their own name.
+_CUE = (r"[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
+        r"|[Mm]i chiamo|[Мм]еня зовут|[Μμ]ε λένε")
+_LEAD = rf"(?:{_TITLE}|{_CUE})"
 _NAME = r"\p{Lu}(?:(?!['’]s(?!\p{L}))['’-]?\p{L}){1,40}"  # without the 's of a possessive
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _KINDS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,512}|[0-9A-F]{32,512}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,255}"
-              r"|sk-[A-Za-z0-9_-]{20,200}|xox[abprs]-[A-Za-z0-9-]{10,200}|eyJ[A-Za-z0-9_-]{8,2000}(?:\.[A-Za-z0-9_-]{4,2000}){2})"
+    "key": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]++|-(?!----))++-----END [A-Z ]{0,30}PRIVATE KEY-----",
+    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|github_pat_[A-Za-z0-9_]{22,}+"
+              r"|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{4,}+\.[A-Za-z0-9_-]{4,}+)"
               r"(?![A-Za-z0-9])",
     # Eight groups, or fewer around a double colon; names in code such as Face::add have no digit and one group a side.
     "ip6": rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]+:[0-9A-Fa-f]|[A-Fa-f:]*[0-9])[0-9A-Fa-f]{{4}}(?:(?::{_HEX}){{7}}"
@@ -42,20 +48,25 @@ _KINDS = {
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![0-9A-Za-z])\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])",
-    # Phone numbers that end in groups of two digits.
+    # Phone numbers that end in groups of two digits, and national ones in one piece.
     "pairs": r"(?<![0-9A-Za-z])(?:(?:\+|00)\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}(?:[ .-]\d{2,3}){3,4}|0\d(?:[ .-]\d{2}){4}"
              r"|0\d{2,4}(?:[ .-]\d{2}){3,4}|0\d{1,2}[ .-]\d{3}(?:[ .-]\d{2}){2}|[6-9]\d{2}(?:[ .-]\d{2}){3}"
-             r"|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2})(?![0-9A-Za-z])",
+             r"|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}|0\d{8,10}|[67]\d{8})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![0-9A-Za-z])"
              r"|(?<![0-9A-Za-z])\+\d{9,14}(?![0-9A-Za-z])|(?<![0-9A-Za-z])\d{3}-\d{2}-\d{4}(?![0-9A-Za-z])",
-    "person": rf"(?<!\p{{L}}){_TITLE} {_NAME}(?: {_NAME})?",
+    "person": rf"(?<!\p{{L}}){_LEAD} {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(_KINDS.values())
 _NUMBERED = "|".join(v for k, v in _KINDS.items() if k != "person")
 # Holds in every text that _NUMBERED matches, and is quickly seen.
-_HINT = r"[0-9@]|AKIA|gh[pousr]_|sk-|xox[abprs]-|eyJ|[a-f]{32}|[A-F]{32}|[A-Fa-f]:[A-Fa-f:]"
+_HINT = r"[0-9@]|AKIA|gh[pousr]_|github_pat_|PRIVATE KEY|sk-|xox[abprs]-|eyJ|[a-f]{32}|[A-F]{32}|[A-Fa-f]:[A-Fa-f:]"
+# Months that are also names, and what stands before them in a date.
+_MONTH = r"(?:April|August|Avril|Juin|Julio|June|Mai|March|May|Mayo|Juni|Juli)\b"
+_DATE_AHEAD = r"\b(?:[Ii]n|[Oo]f|[Ss]ince|[Uu]ntil|[Bb]y|[Ll]ast|[Nn]ext|[Tt]his|[Ee]arly|[Ll]ate|[Ii]m|[Ee]n|[Dd]e|[0-9]{1,2}\.?) "
 _PART = "struct<kind: string, value: string, same: string>"
 
+PHONE_DIGITS = 9  # what a number has in common with and without its country's code
+
 _LETTERS = {"lower": "abdeghiklmnoprst", "hex": "abcdefabcdefabcd"}
 _SYLLABLES = {
     "latin": "ba be da do fe ga ka la li ma mo na ra ro sa te".split(),
@@ -76,7 +87,7 @@ def _parts(match: Column) -> Column:
         return F.struct(kind.cast("string").alias("kind"), value.alias("value"), same.alias("same"))
 
     bare = lambda c: F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]", ""))
-    title = F.regexp_extract(match, rf"^{_TITLE} ", 0)
+    title = F.regexp_extract(match, rf"^{_LEAD} ", 0)
     given = F.when(title.rlike(rf"^(?:{_FEMALE})\b"), "female").when(title.rlike(rf"^(?:{_MALE})\b"), "male") \
         .otherwise("given")
     names = F.split(F.substring(match, F.length(title) + 1, F.length(match)), " ")
@@ -85,13 +96,18 @@ def _parts(match: Column) -> Column:
     first = F.element_at(names, 1)
     person = F.when(F.size(names) == 2, F.array(
         part(None, title, F.lit("")), part(given, first, F.lower(first)), part(None, F.lit(" "), F.lit("")), last)) \
-        .otherwise(F.array(part(None, title, F.lit("")), last))
+        .otherwise(F.array(part(None, title, F.lit("")), part(
+            F.when(title.rlike(rf"^(?:{_CUE}) "), "given").otherwise("family"), family, F.lower(family))))
     one = lambda kind, same: F.array(part(kind, match, same))
-    found = F.when(title != "", person)
-    for kind in ("mail", "secret", "ip6", "ip", "account", "card", "pairs"):
+    edge = r"-----(?:BEGIN|END)[^-]*-----"
+    body = F.regexp_replace(match, edge, "")
+    block = F.array(part(None, F.regexp_extract(match, f"^{edge}", 0), F.lit("")), part("secret", body, body),
+                    part(None, F.regexp_extract(match, f"{edge}$", 0), F.lit("")))
+    found = F.when(title != "", person).when(match.startswith("-----BEGIN"), block)
+    for kind in ("mail", "secret", "ip6", "ip", "account", "card"):
         same = F.lower(match) if kind in ("mail", "ip6", "ip") else match if kind == "secret" else bare(match)
-        found = found.when(match.rlike(f"^(?:{_KINDS[kind]})$"), one(kind, F.right(same, F.lit(9)) if kind == "pairs" else same))
-    return found.otherwise(one("phone", F.right(bare(match), F.lit(10)))).cast(f"array<{_PART}>")
+        found = found.when(match.rlike(f"^(?:{_KINDS[kind]})$"), one(kind, same))
+    return found.otherwise(one("phone", F.right(bare(match), F.lit(PHONE_DIGITS)))).cast(f"array<{_PART}>")
 
 
 def _with(value: Column, use) -> Column:
@@ -121,7 +137,8 @@ def _mentions(parts: Column) -> Column:
         return F.flatten(F.transform(parts, lambda p: F.when(p["kind"].isNull(), cut(p["value"])).otherwise(F.array(p))))
 
     # In falling order a longer name comes before its own beginning.
-    pattern = lambda known: F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(known["same"], False), "|"),
+    dated = rf"(?!{_MONTH} [0-9])(?:(?!{_MONTH})|(?<!{_DATE_AHEAD}))"
+    pattern = lambda known: F.concat(F.lit(rf"(?<!\p{{L}})(?=\p{{Lu}}){dated}(?iu:"), F.array_join(F.sort_array(known["same"], False), "|"),
                                      F.lit(r")(?!\p{L})"))
     return F.when(F.size(names) > 0, _with(names, lambda known: _with(pattern(known), lambda p: spread(known, p)))) \
         .otherwise(parts)
@@ -136,18 +153,20 @@ def _surrogate(key: str, kind: Column, value: Column, same: Column, draw: Column
     seeds = _stream(key, kind, same, draw.cast("string"))
     hexes = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$") & (kind == "secret")
 
-    def swap(text: Column, seed: Column, keep_after: int = 1 << 20) -> Column:
-        """Each letter and digit replaced by its like; places are counted from the right."""
+    def swap(text: Column, seed: Column, last: int | None = None) -> Column:
+        """Each letter and digit replaced by its like. With ``last``, places are counted from the right and
+        without separators, so that all formats of a number agree, and only so many are replaced."""
         digits = F.translate(seed, "abcdef", "274915")
         letters = F.when(hexes, F.translate(seed, "0123456789abcdef", _LETTERS["hex"])) \
             .otherwise(F.translate(seed, "0123456789abcdef", _LETTERS["lower"]))
 
         def other(c: Column, i: Column) -> Column:
-            after = F.length(F.regexp_replace(F.substring(text, i + 2, F.length(text)), "[^0-9A-Za-z]", ""))
-            at = after % 128 + 1
-            return F.when(after >= keep_after, c).when(c.rlike("[0-9]"), F.substring(digits, at, F.lit(1))) \
+            place = i if last is None else F.length(F.regexp_replace(F.substring(text, i + 2, F.length(text)), "[^0-9A-Za-z]", ""))
+            at = place % 128 + 1
+            new = F.when(c.rlike("[0-9]"), F.substring(digits, at, F.lit(1))) \
                 .when(c.rlike("[a-z]"), F.substring(letters, at, F.lit(1))) \
                 .when(c.rlike("[A-Z]"), F.upper(F.substring(letters, at, F.lit(1)))).otherwise(c)
+            return new if last is None else F.when(place >= last, c).otherwise(new)
 
         return F.array_join(F.transform(F.split(text, ""), other), "")
 
@@ -160,7 +179,7 @@ def _surrogate(key: str, kind: Column, value: Column, same: Column, draw: Column
     ip = F.concat_ws(".", *[c.cast("string") for c in (240 + byte(1) % 15, byte(3), byte(5), byte(7))])
     # 2001:db8::/32 is kept for examples.
     ip6 = F.concat_ws(":", F.lit("2001"), F.lit("db8"), *[F.substring(seeds, i, 4) for i in range(1, 25, 4)])
-    number = swap(value, seeds)
+    number = swap(value, seeds, 99)
     plain = lambda c: F.regexp_replace(c, "[^0-9]", "")
     head = F.substring(number, F.lit(1), F.length(number) - 1)
     card = F.concat(head, F.get(F.filter(
@@ -180,15 +199,16 @@ def _surrogate(key: str, kind: Column, value: Column, same: Column, draw: Column
     named = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(value.rlike(r"\p{IsGreek}"), name("greek")) \
         .otherwise(name("latin"))
     return (F.when(kind == "mail", mail).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "card", card)
-            .when(kind == "pairs", F.concat(swap(value, seeds, 9), more))
-            .when(kind == "phone", F.concat(swap(value, seeds, 10), more))
-            .when(kind.isin("secret", "account"), F.concat(number, more)).otherwise(named))
+            .when(kind == "phone", F.concat(swap(value, seeds, PHONE_DIGITS), more))
+            .when(kind == "secret", F.concat(swap(value, seeds), more))
+            .when(kind == "account", F.concat(number, more)).otherwise(named))
 
 
 def _draws(values: DataFrame, key: str, out: str) -> DataFrame:
     """kind, same and draw, so that no two values of a kind have one surrogate."""
     spark = values.sparkSession
-    values.write.parquet(f"{out}/values")
+    # Few values, but each takes long to draw for: they are dealt out to all tasks.
+    values.repartition(4 * spark.sparkContext.defaultParallelism, "kind", "same").write.parquet(f"{out}/values")
     real = spark.read.parquet(f"{out}/values")
     waiting, held, draw = real, None, 0
     while True:

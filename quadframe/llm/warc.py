@@ -39,7 +39,8 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def _open(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    """The file system and name of a path as Spark writes it; Spark's names for object stores are translated."""
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)))
 
 
 def _record(page_id: str, url: str, payload: bytes, digest: str, refers_to: str, date: str) -> bytes:

@@ -189,6 +189,20 @@ def test_languages_of_texts_not_learned_from(spark):
     assert found["score"].between(0, 1).all()
 
 
+def test_languages_without_anything_to_learn_from(spark):
+    for rows in ([], [(1, "a text", None)], [(1, None, "en"), (2, "12 ²½Ⅷ", "en")]):
+        docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+        found = docs.select(language_id.language(docs["text"], language_id.train(docs)).alias("found")).select("found.*")
+        assert [tuple(r) for r in found.collect()] == [("und", 0.0)] * len(rows)
+
+
+def test_only_letters_make_a_language(spark):
+    rows = [(1, "plain words", "en"), (2, "²½Ⅷ 12", None), (3, "字", None), (4, "½ a", None)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+    found = docs.select(language_id.language(docs["text"], language_id.train(docs))["lang"]).collect()
+    assert [r[0] for r in found] == ["en", "und", "en", "en"]
+
+
 def test_archives_give_back_every_page(spark, tmp_folder):
     html = "<p>" + prose(1, 80) + "</p>"
     rows = [(i, f"http://a.example/{i}\r\nX: y", html + str(i % 40)) for i in range(400)]

@@ -101,6 +101,39 @@ def test_numbers_in_pairs_and_long_addresses(spark):
     assert new[len(phones) + len(addresses)] == stay
 
 
+def test_tokens_and_keys_of_any_length(spark):
+    # Made-up tokens and a made-up key.
+    long = "aB3_" * 1500
+    secrets = [f"eyJ{long}.{long}.{long}", "0f" * 400, "sk-" + "Zz9" * 200, "github_pat_" + "A1b2" * 10, "github_pat_" + "abcd" * 10]
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4\n\nMIIabc+/def\nghi=\n-----END RSA PRIVATE KEY-----"
+    new = _replaced(spark, {**{i: f"<{s}> stays" for i, s in enumerate(secrets)}, 9: f"a {key} b", 10: key.replace("MII", "xyz")})
+    for i, secret in enumerate(secrets):
+        assert re.fullmatch(r"<[\w.-]+> stays", new[i]) and len(new[i]) == len(secret) + 8
+        assert not any(secret[at:at + 12] in new[i] for at in range(0, len(secret) - 12, 12))
+    assert re.fullmatch(r"a -----BEGIN RSA PRIVATE KEY-----\n[^-]+-[^-]+\n-----END RSA PRIVATE KEY----- b", new[9])
+    assert "abc+" not in new[9] and new[9][2:-2] != new[10]
+
+
+def test_one_phone_number_in_all_its_formats(spark):
+    # Made-up numbers.
+    formats = ["+33123456789", "+33 1 23 45 67 89", "0123456789", "01 23 45 67 89", "+33 (0)1 23 45 67 89"]
+    new = _replaced(spark, dict(enumerate([*formats, "612345678", "+34 612 34 56 78", "order 123456789, 2024"])))
+    ends = [re.sub(r"\D", "", new[i])[-9:] for i in range(7)]
+    assert len(set(ends[:5])) == 1 and ends[5] == ends[6] and ends[0] not in ("123456789", ends[5]) and ends[5] != "612345678"
+    assert new[7] == "order 123456789, 2024"
+
+
+def test_names_people_give_themselves(spark):
+    # Made-up people.
+    new = _replaced(spark, {1: "My name is Anna Keller. Keller it is, Anna.", 2: "Ich heiße Jonas.", 3: "My name is long.",
+                            4: "Mr May came in May. On 3 May and May 4, May spoke; since May all is well, said Mr May."})
+    given, family, again, first = re.fullmatch(r"My name is (\w+) (\w+)\. (\w+) it is, (\w+)\.", new[1]).groups()
+    assert family == again != "Keller" and given == first != "Anna"
+    assert re.fullmatch(r"Ich heiße \w+\.", new[2]) and "Jonas" not in new[2] and new[3] == "My name is long."
+    who = re.fullmatch(r"Mr (\w+) came in May\. On 3 May and May 4, (\w+) spoke; since May all is well, said Mr (\w+)\.", new[4])
+    assert len(set(who.groups())) == 1 and who[1] != "May"
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING, n_chars LONG")
     assert replace_personal_data(docs, "k").count() == 0

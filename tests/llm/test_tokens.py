@@ -56,6 +56,17 @@ def test_counts_do_not_depend_on_chunks(docs, rows, tokenizer, library, chunk, o
     assert as_rows(found, "doc_id", "n_bytes", "n_tokens", "over_limit") == sorted(wanted, key=repr)
 
 
+@pytest.mark.parametrize("chunk, overlap", [(40, 12), (90, 60)])
+def test_splices_of_tricky_texts(spark, tokenizer, library, chunk, overlap):
+    draw, texts = random.Random(chunk), []
+    for letters in (" \n\t'.!sdlre", "a", "ab", "'s ", "'re!", "東京の 　", "é\x85 \x1cx", "01 ", "  x", "etaoinshrdlu", "=-'s"):
+        texts += ["".join(draw.choice(letters) for _ in range(draw.randint(1, 900))) for _ in range(25)]
+    texts += ["we'rebel" * 60, "x" * 999 + " " * 300, " " * 700, "<|endoftext|>" * 40, "don't!'s" * 70]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, tokenizer, 300, chunk, overlap).collect()}
+    assert [t for i, t in enumerate(texts) if found[i] != len(_ids(library, t))] == []
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, rows, tokenizer, library, tmp_folder):
     path = f"{tmp_folder}/tokens"
     docs = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
