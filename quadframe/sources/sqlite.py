@@ -3,8 +3,8 @@
 A folder of ``.sqlite`` files, each holding one quad table in the ten-column
 stored layout, is read and written in parallel:
 
-* **Write**: every task writes the rows of its partition into a database file
-  of its own, in a staging folder of the job. Only when all tasks succeed does
+* **Write**: every task builds a database file of the rows of its partition on its own disk
+  and copies it out to a staging folder of the job. Only when all tasks succeed does
   the driver move the files into the target folder (``commit``), so readers
   never see a half-written export. A failed job removes its staging folder.
   The quad id is the table's primary key, so a shard that receives two rows
@@ -15,9 +15,9 @@ stored layout, is read and written in parallel:
   Equality filters on the quad columns are answered by the database itself
   when ``spark.sql.python.filterPushdown.enabled`` is on.
 
-Files are opened with Python's ``sqlite3`` inside the tasks, so the folder
-must be a path every executor can open as an ordinary file (a local disk in
-local mode, a shared mount on a cluster).
+Folders may be on a shared mount or on any store that ``pyarrow.fs`` opens (``hdfs://``, ``s3a://``,
+``gs://``, ...). A task that reads from such a store copies its file to its own disk first, as SQLite
+works on ordinary files; those files are not split.
 
     register(spark)
     write_shards(stored_df, "/mnt/shared/export", shards=64)
@@ -27,11 +27,16 @@ local mode, a shared mount on a cluster).
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import sqlite3
 import sys
+import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -79,15 +84,11 @@ _TEXT = {"context", "subject", "predicate", "object"}
 _PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    elif "://" in path:
-        raise ValueError(f"{path!r}: database files must be on a path every task can open as a "
-                         "file (a local or shared mount), not a remote file-system URL")
-    return path
+def _place(path: str) -> tuple[FileSystem, str]:
+    """The file system and name of a path as Spark writes it."""
+    if not re.match("[a-z0-9]+:", path):
+        return LocalFileSystem(), os.path.abspath(path)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)))
 
 
 def _quote(name: str) -> str:
@@ -99,13 +100,38 @@ def _quote(name: str) -> str:
 class _Split(InputPartition):
     """Part ``part`` of ``parts`` equal row-id ranges of one file."""
 
-    def __init__(self, file: str, part: int, parts: int):
+    def __init__(self, system: FileSystem | None, file: str, part: int, parts: int):
         super().__init__((file, part, parts))
-        self.file, self.part, self.parts = file, part, parts
-
-
-def _open_ro(file: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"file:{file}?mode=ro", uri=True)
+        self.system, self.file, self.part, self.parts = system, file, part, parts
+
+
+@contextmanager
+def _own_file():
+    """A name for a file on this machine that is gone afterwards."""
+    folder = tempfile.mkdtemp(prefix="quad-database-")
+    file = os.path.join(folder, f"quads{SUFFIX}")
+    try:
+        yield file
+    finally:
+        if os.path.exists(file):
+            os.remove(file)
+        os.rmdir(folder)
+
+
+@contextmanager
+def _open_ro(system: FileSystem, file: str) -> Iterator[sqlite3.Connection]:
+    if isinstance(system, LocalFileSystem):
+        con = sqlite3.connect(f"file:{file}?mode=ro", uri=True)
+        try:
+            yield con
+        finally:
+            con.close()
+        return
+    with _own_file() as copy:
+        with system.open_input_stream(file) as source, open(copy, "wb") as out:
+            shutil.copyfileobj(source, out, 1 << 20)
+        with _open_ro(LocalFileSystem(), copy) as con:
+            yield con
 
 
 def _quad_table(con: sqlite3.Connection, wanted: str | None) -> tuple[str, dict]:
@@ -130,7 +156,7 @@ def _quad_table(con: sqlite3.Connection, wanted: str | None) -> tuple[str, dict]
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, files: list[str], table: str | None, bytes_per_split: int):
+    def __init__(self, files: list[tuple[FileSystem, str, int]], table: str | None, bytes_per_split: int):
         self.files, self.table, self.bytes_per_split = files, table, bytes_per_split
         self.pushed: list[tuple[str, object]] = []
 
@@ -142,10 +168,10 @@ class _Reader(DataSourceReader):
         are either dense (1..n) or, when the quad id is the row id, uniform
         hashes, so equal widths hold about equal numbers of rows either way."""
         out = []
-        for file in self.files:
-            k = max(1, -(-os.path.getsize(file) // self.bytes_per_split))
-            out += [_Split(file, i, k) for i in range(k)]
-        return out or [_Split("", 0, 1)]
+        for system, file, size in self.files:
+            k = max(1, -(-size // self.bytes_per_split)) if isinstance(system, LocalFileSystem) else 1
+            out += [_Split(system, file, i, k) for i in range(k)]
+        return out or [_Split(None, "", 0, 1)]
 
     def read(self, split: _Split) -> Iterator:
         import pyarrow as pa
@@ -155,8 +181,7 @@ class _Reader(DataSourceReader):
         schema = to_arrow_schema(STORED)
         if not split.file:
             return
-        con = _open_ro(split.file)
-        try:
+        with _open_ro(split.system, split.file) as con:
             table, columns = _quad_table(con, self.table)
             lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
             if lo is None:
@@ -187,8 +212,6 @@ class _Reader(DataSourceReader):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(v), type=schema.field(i).type) for i, v in enumerate(cols)],
                     schema=schema)
-        finally:
-            con.close()
 
 
 class _PushdownReader(_Reader):
@@ -213,10 +236,10 @@ class _Shard(WriterCommitMessage):
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, target: str, table: str, external_names: bool):
-        self.target, self.table, self.external = target, table, external_names
+    def __init__(self, system: FileSystem, target: str, table: str, external_names: bool):
+        self.system, self.target, self.table, self.external = system, target, table, external_names
         self.job = uuid.uuid4().hex[:12]
-        self.staging = os.path.join(target, f"_staging-{self.job}")
+        self.staging = f"{target}/_staging-{self.job}"
 
     def _names(self) -> list[str]:
         return [EXTERNAL_COLUMNS[c] if self.external else c for c in STORED_COLUMNS]
@@ -227,13 +250,21 @@ class _Writer(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        os.makedirs(self.staging, exist_ok=True)
+        self.system.create_dir(self.staging)
         final = f"part-{part:05d}-{self.job}{SUFFIX}"
-        staged = os.path.join(self.staging, f"{final}.attempt-{attempt}")
+        staged = f"{self.staging}/{final}.attempt-{attempt}"
+        with _own_file() as file:
+            rows = self._build(file, batches)
+            with open(file, "rb") as source, self.system.open_output_stream(staged) as out:
+                shutil.copyfileobj(source, out, 1 << 20)
+        return _Shard(staged, final, rows)
+
+    def _build(self, file: str, batches) -> int:
+        """Write a database of the rows; gives their number."""
         names = self._names()
         types = ["INTEGER" if c.endswith("_id") or c == "flavor" else "TEXT" for c in STORED_COLUMNS]
         cols = ", ".join(f"{_quote(n)} {t} NOT NULL" for n, t in zip(names, types))
-        con = sqlite3.connect(staged)
+        con = sqlite3.connect(file)
         rows = 0
         try:
             # The file is private to this task until the job commits, so no
@@ -257,12 +288,12 @@ class _Writer(DataSourceArrowWriter):
             raise ValueError("quad id collision: two rows of one shard share a quad id") from e
         finally:
             con.close()
-        return _Shard(staged, final, rows)
+        return rows
 
     def commit(self, messages) -> None:
         for m in messages:
             if m is not None:
-                os.replace(m.staged, os.path.join(self.target, m.final))
+                self.system.move(m.staged, f"{self.target}/{m.final}")
         self._drop_staging()
 
     def abort(self, messages) -> None:
@@ -270,10 +301,8 @@ class _Writer(DataSourceArrowWriter):
 
     def _drop_staging(self) -> None:
         # Only this job's own staging folder is removed, with files it wrote.
-        if os.path.isdir(self.staging):
-            for name in os.listdir(self.staging):
-                os.remove(os.path.join(self.staging, name))
-            os.rmdir(self.staging)
+        if self.system.get_file_info(self.staging).type == FileType.Directory:
+            self.system.delete_dir(self.staging)
 
 
 # -- the data source -----------------------------------------------------------
@@ -294,17 +323,20 @@ class QuadSqliteSource(DataSource):
     def schema(self):
         return STORED
 
-    def _files(self) -> list[str]:
+    def _files(self) -> list[tuple[FileSystem, str, int]]:
+        """File system, name and size of each database file."""
         files = []
-        for p in self.options.get("path", "").split(","):
-            p = _local_path(p.strip())
-            if not p:
-                continue
-            if os.path.isdir(p):
-                files += sorted(os.path.join(p, n) for n in os.listdir(p)
-                                if n.endswith(SUFFIX) and not n.startswith(("_", ".")))
+        for path in filter(None, map(str.strip, self.options.get("path", "").split(","))):
+            system, name = _place(path)
+            found = system.get_file_info(name)
+            if found.type == FileType.Directory:
+                inside = sorted(system.get_file_info(FileSelector(name)), key=lambda f: f.base_name)
+                files += [(system, f.path, f.size) for f in inside
+                          if f.base_name.endswith(SUFFIX) and not f.base_name.startswith(("_", "."))]
+            elif found.type == FileType.File:
+                files.append((system, name, found.size))
             else:
-                files.append(p)
+                raise FileNotFoundError(path)
         return files
 
     def reader(self, schema) -> DataSourceReader:
@@ -315,10 +347,10 @@ class QuadSqliteSource(DataSource):
     def writer(self, schema, overwrite: bool) -> _Writer:
         if overwrite:
             raise ValueError("quad database exports never overwrite; write to a new folder")
-        target = _local_path(self.options["path"])
-        os.makedirs(target, exist_ok=True)
+        system, target = _place(self.options["path"])
+        system.create_dir(target)
         external = self.options.get("externalNames", "true").lower() == "true"
-        return _Writer(target, self.options.get("table", DEFAULT_TABLE), external)
+        return _Writer(system, target, self.options.get("table", DEFAULT_TABLE), external)
 
 
 def register(spark: SparkSession) -> None:

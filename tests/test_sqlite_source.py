@@ -5,11 +5,13 @@ import os
 import sqlite3
 
 import pytest
+from pyarrow.fs import FileSelector, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from conftest import as_set, quads
 from quadframe.operators import encode as enc
 from quadframe.plans.sqlite_jobs import export_store, import_shards
+from quadframe.schema import STORED_COLUMNS
 from quadframe.sources import sqlite as sq
 
 ROWS = [(f % 2 + 1, f"ex:g{f % 3}", f"ex:s{f}", "ex:p", f"o{f}") for f in range(300)]
@@ -73,9 +75,27 @@ def test_equality_filters_are_answered_in_the_database(spark, tmp_folder):
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
 
 
-def test_remote_urls_are_refused(spark):
-    with pytest.raises(ValueError):
-        sq._local_path("hdfs://nn/export")
+def test_paths_with_a_scheme_round_trip(spark, tmp_folder):
+    out = f"file://{tmp_folder}/with a space"
+    export_store(quads(spark, ROWS), out.replace(" ", "%20"), shards=2)
+    assert as_set(import_shards(spark, [out.replace(" ", "%20")])) == set(ROWS)
+    assert sq._place("/a/b")[1] == sq._place("file:/a/b")[1] == sq._place("file:///a/b")[1] == "/a/b"
+
+
+def test_stores_without_ordinary_files_get_whole_copies(spark, tmp_folder):
+    # A file system that is not the local one, though it keeps its files there.
+    system = SubTreeFileSystem(tmp_folder, LocalFileSystem())
+    system.create_dir("out")
+    writer = sq._Writer(system, "out", "Quadruples", True)
+    stored = enc.encode(quads(spark, ROWS)).select(*STORED_COLUMNS).toArrow()
+    done = writer.write(stored.to_batches())
+    assert [f for f in os.listdir(f"{tmp_folder}/out") if f.endswith(".sqlite")] == []
+    writer.commit([done, None])
+    files = system.get_file_info(FileSelector("out"))
+    assert len(files) == 1
+    reader = sq._Reader([(system, f.path, f.size) for f in files], None, 1000)
+    batches = [b for split in reader.partitions() for b in reader.read(split)]
+    assert sorted(r["subject"] for b in batches for r in b.to_pylist()) == sorted(r[2] for r in ROWS)
 
 
 def test_more_splits_than_rows_and_empty_files_read_exactly(spark, tmp_folder):
