@@ -247,7 +247,8 @@ def replace_personal_data(docs: DataFrame, key: str, fit_length: str | None = No
     parts = rows.select("row", F.posexplode("parts").alias("at", "part")).select("row", "at", "part.*")
     draws = _draws(parts.filter("kind IS NOT NULL").select("kind", "same").distinct(), key, out)
 
-    new = parts.filter("kind IS NOT NULL").join(draws, ["kind", "same"]).select(
+    # Dealt out again, for the join leaves its few rows in a few tasks and each takes long.
+    new = parts.filter("kind IS NOT NULL").join(draws, ["kind", "same"]).repartition(4 * spark.sparkContext.defaultParallelism, "row", "at").select(
         "row", "at", _surrogate(key, F.col("kind"), F.col("value"), F.col("same"), F.col("draw")).alias("value"))
     texts = (parts.filter("kind IS NULL").select("row", "at", "value").unionByName(new).groupBy("row")
              .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
