@@ -58,6 +58,19 @@ def test_similar_documents_with_odd_rows(docs, rows):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_linked_sets_share_one_of_their_rarest_shingles():
+    draw = np.random.default_rng(5)
+    for _ in range(2000):
+        used = draw.integers(4, size=jaccard_join.BUCKETS)
+        both = draw.integers(1 << 60, size=draw.integers(1, 60), dtype=np.uint64)
+        a, b = (np.unique(np.concatenate([both, draw.integers(1 << 60, size=draw.integers(0, 9), dtype=np.uint64)])) for _ in "ab")
+        common = len(np.intersect1d(a, b))
+        if 100 * common >= 80 * (len(a) + len(b) - common):
+            assert len(np.intersect1d(jaccard_join.rarest(a, used), jaccard_join.rarest(b, used)))
+    assert len(jaccard_join.rarest(a[:0], used)) == 0
+    assert [len(jaccard_join.rarest(np.arange(n, dtype=np.uint64), used)) for n in (1, 4, 5, 10, 11)] == [1, 1, 2, 3, 3]
+
+
 def test_tree_join_equals_all_pairs():
     draw = np.random.default_rng(3)
     for n in (1, 2, 9, 150):
