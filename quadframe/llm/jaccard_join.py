@@ -1,17 +1,22 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-Equal shingle sets are one node. Nodes that share one of their rarest shingles
-go to a common group, in which the exact join runs over a signature tree:
-documents are leaves, inner nodes hold the OR of the bitmaps below them and the
-range of their set sizes, and the tree is walked against itself. A pair of nodes
-whose bitmaps and sizes can't hold enough common shingles is dropped with
-everything below it; leaves that remain are compared shingle by shingle.
-
-No link is lost: of two sets of similarity 0.8, each has at least 80 % of its
-shingles in the other, so in any order that all sets follow, the first fifth of
-one (and one shingle more) meets that of the other. Rare shingles stand first in
-the order, so a passage that many documents share seldom brings them together.
-How rare they are is counted over all documents, in ``BUCKETS`` sums of fixed size.
+Equal shingle sets are one node. Nodes that share a key go to a common group, in
+which the exact join runs over a signature tree: documents are leaves, inner
+nodes hold the OR of the bitmaps below them and the range of their set sizes,
+and the tree is walked against itself. A pair of nodes whose bitmaps and sizes
+can't hold enough common shingles is dropped with everything below it; leaves
+that remain are compared shingle by shingle.
+
+Keys are the minima of a few hash functions. With 50 keys of five minima each, a
+pair of similarity 0.8 shares no key once in 400 million cases, a more similar
+pair less often still.
+
+With ``exact`` no link can be lost, for about twice the time and disk: keys are
+then the rarest shingles of a set. Of two sets that link, each has at least 80 %
+of its shingles in the other, so in any order that all sets follow, the first
+fifth of one (and one shingle more) meets that of the other. Rare shingles stand
+first, so a passage that many documents share seldom brings them together. How
+rare they are is counted over all documents, in ``BUCKETS`` sums.
 
 A group heavier than ``GROUP_SHINGLES`` is cut into blocks and every two blocks
 meet in a task of their own, so no task holds a whole group and no pair is lost.
@@ -36,10 +41,12 @@ from quadframe.plans.workspace import job_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+KEYS, MINIMA = 50, 5
 BUCKETS = 1 << 18
 GROUP_SHINGLES = 2_000_000
 _FAN = 8
 _PAIRS = 1 << 16
+_ODD = np.random.default_rng(7).integers(1 << 31, size=KEYS * MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -48,6 +55,16 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(words, max(1, min(SHINGLE_WORDS, len(words)))))
 
 
+def keys(found: np.ndarray) -> np.ndarray:
+    """KEYS hashes, each of the minima of MINIMA hash functions over the set."""
+    short = found.astype(np.uint32)
+    least = np.full(len(_ODD), 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(short), 256):
+        least = np.minimum(least, (short[i:i + 256, None] * _ODD).min(axis=0))
+    bands = least.reshape(KEYS, MINIMA).astype(np.uint64)
+    return run_hashes(np.column_stack([bands, np.arange(KEYS, dtype=np.uint64)]).ravel(), MINIMA + 1)[::MINIMA + 1]
+
+
 def _buckets(found: np.ndarray) -> np.ndarray:
     return (found % np.uint64(BUCKETS)).astype(np.int64)
 
@@ -132,7 +149,7 @@ def tree_join(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return found
 
 
-def similar_documents(docs: DataFrame, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
+def similar_documents(docs: DataFrame, group_shingles: int = GROUP_SHINGLES, exact: bool = False) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) for each row."""
     spark = docs.sparkSession
     out = job_dir(spark, "similar-documents")
@@ -146,10 +163,11 @@ def similar_documents(docs: DataFrame, group_shingles: int = GROUP_SHINGLES) ->
             sets = [shingles(t) for t in pdf["text"]]
             yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                                "keys": [rarest(s, used).view(np.int64) for s in sets]})
+                                "keys": [keys_of(s).view(np.int64) if len(s) else [] for s in sets]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    used = usage(texts)
+    used = usage(texts) if exact else None
+    keys_of = (lambda found: rarest(found, used)) if exact else keys
     seen = stored(texts.mapInPandas(sketch, "doc_id LONG, n_shingles LONG, digest BINARY, keys ARRAY<LONG>"), "sketches")
     filled = seen.filter("n_shingles > 0")
     nodes = stored(filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"))
@@ -157,7 +175,11 @@ def similar_documents(docs: DataFrame, group_shingles: int = GROUP_SHINGLES) ->
 
     # A key that two nodes share sends both to one group, named after a small node met over shared keys.
     shared = filled.join(nodes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi") \
-        .select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
+        .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("key"))
+    if exact:  # Sizes of sets that link lie in the same band or in neighbouring ones.
+        band = F.floor(F.log(1.01 * 100 / PERCENT, "n_shingles"))
+        shared = shared.withColumn("key", F.explode(F.array(F.xxhash64("key", band), F.xxhash64("key", band + 1))))
+    shared = shared.drop("n_shingles")
     leaders = stored(shared.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                      .filter("leader < last").drop("last"), "leaders")
     shared = stored(shared.join(leaders, "key"), "shared")

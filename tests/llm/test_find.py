@@ -41,13 +41,13 @@ def _edited(seed, base, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("group_shingles", [2_000_000, 3_000])
-def test_similar_documents_equal_all_pairs(spark, docs, rows, group_shingles):
+@pytest.mark.parametrize("group_shingles, exact", [(2_000_000, False), (3_000, False), (3_000, True)])
+def test_similar_documents_equal_all_pairs(spark, docs, rows, group_shingles, exact):
     base, other = prose(50, 200), prose(51, 120)
     more = [(100 + i, _edited(i, base, i % 9)) for i in range(60)] + [(200 + i, _edited(i, other, i % 5)) for i in range(30)]
     known = [r for r in {*rows} if r[0] is not None] + more
     found = jaccard_join.similar_documents(
-        spark.createDataFrame(known, "doc_id LONG, text STRING").repartition(4), group_shingles)
+        spark.createDataFrame(known, "doc_id LONG, text STRING").repartition(4), group_shingles, exact)
     assert as_rows(found, "doc_id", "n_shingles", "component_id") == sorted(_components(known), key=repr)
 
 
@@ -55,7 +55,8 @@ def test_similar_documents_with_odd_rows(docs, rows):
     found = jaccard_join.similar_documents(docs)
     assert found.count() == len(rows)
     assert found.filter("doc_id IS NULL").first()["component_id"] == 0
-    assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
+    for exact in (False, True):
+        assert jaccard_join.similar_documents(docs.limit(0), exact=exact).count() == 0
 
 
 def test_linked_sets_share_one_of_their_rarest_shingles():
