@@ -11,7 +11,7 @@ Keys are the minima of a few hash functions. With 50 keys of five minima each, a
 pair of similarity 0.8 shares no key once in 400 million cases, a more similar
 pair less often still.
 
-With ``exact`` no link can be lost, for about twice the time and disk: keys are
+With ``exact`` no link can be lost, for two to three times the disk: keys are
 then the rarest shingles of a set. Of two sets that link, each has at least 80 %
 of its shingles in the other, so in any order that all sets follow, the first
 fifth of one (and one shingle more) meets that of the other. Rare shingles stand
