@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quadframe.schema import DEFAULT_CONTEXT, RESOURCE
 
 TYPED = r"(?s)\A(.*)\^\^([A-Za-z][A-Za-z0-9+.-]*:[^\t\n\x0B\f\r ]*)\z"
-TAGGED = r"(?s)\A(.*)@([A-Za-z]+(?:-[A-Za-z0-9]+)*)\z"
+# Repeated groups would overflow the stack on very long endings, so hyphens are checked apart.
+TAGGED = r"(?s)\A(.*)@([A-Za-z]+(?:-[A-Za-z0-9-]*)?)\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -24,9 +25,10 @@ def literal_parts(text: Column) -> tuple[Column, Column, Column]:
     """value, datatype and language of a literal; parts that don't apply are null."""
     iri = F.regexp_extract(text, TYPED, 2)
     typed = (iri != "") & ~iri.contains("^^")  # the last ^^ counts
-    tagged = ~typed & text.rlike(TAGGED)
+    tag = F.regexp_extract(text, TAGGED, 2)
+    tagged = ~typed & (tag != "") & ~tag.contains("--") & ~tag.endswith("-")
     value = F.when(typed, F.regexp_extract(text, TYPED, 1)).when(tagged, F.regexp_extract(text, TAGGED, 1)).otherwise(text)
-    return value, F.when(typed, iri), F.when(tagged, F.regexp_extract(text, TAGGED, 2))
+    return value, F.when(typed, iri), F.when(tagged, tag)
 
 
 def number_of(value: Column, datatype: Column, integer: str, decimal: str) -> Column:

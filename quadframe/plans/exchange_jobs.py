@@ -66,15 +66,16 @@ def schema_profile(spark: SparkSession, base: str) -> DataFrame:
     return res.schema_profile(store_from_dump(spark, base), TYPE)
 
 
+_TAGGED = r"(?s)\A(.*)@([A-Za-z]+(?:-[A-Za-z0-9]+)*)\z"
 _PARTS_SQL = f"""
-, found AS (SELECT *, regexp_extract(object, '{lit.TYPED}', 2) AS iri, regexp_matches(object, '{lit.TAGGED}') AS tagged
+, found AS (SELECT *, regexp_extract(object, '{lit.TYPED}', 2) AS iri, regexp_matches(object, '{_TAGGED}') AS tagged
             FROM s WHERE flavor = 2),
 ends AS (SELECT *, iri <> '' AND NOT contains(iri, '^^') AS typed FROM found),
 parts AS (SELECT context, subject, predicate, object,
   CASE WHEN typed THEN regexp_extract(object, '{lit.TYPED}', 1)
-       WHEN tagged THEN regexp_extract(object, '{lit.TAGGED}', 1) ELSE object END AS value,
+       WHEN tagged THEN regexp_extract(object, '{_TAGGED}', 1) ELSE object END AS value,
   CASE WHEN typed THEN iri END AS datatype,
-  CASE WHEN tagged AND NOT typed THEN regexp_extract(object, '{lit.TAGGED}', 2) END AS language FROM ends)
+  CASE WHEN tagged AND NOT typed THEN regexp_extract(object, '{_TAGGED}', 2) END AS language FROM ends)
 """
 TYPED_LITERALS_SQL = q.with_store(f"""{_PARTS_SQL}
 SELECT *,

@@ -29,6 +29,10 @@ def test_literal_parts(spark):
         "chat@fr ": ("chat@fr ", None, None, None, None),
         "chat@fr\n": ("chat@fr\n", None, None, None, None),
         "@en": ("", None, "en", None, None),
+        "chat@en-": ("chat@en-", None, None, None, None),
+        "chat@en--GB": ("chat@en--GB", None, None, None, None),
+        "chat@e1": ("chat@e1", None, None, None, None),
+        "chat@a" + "-b" * 50_000: ("chat", None, "a" + "-b" * 50_000, None, None),
         "": ("", None, None, None, None),
     }
     value, datatype, language = lit.literal_parts(F.col("text"))
