@@ -28,7 +28,7 @@ from quadframe.plans.workspace import job_dir
 
 _FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|Signora|Госпожа|госпожа|Κυρία|κυρία"
 _MALE = "Mr|Monsieur|Herr|Herrn|Señor|Sr|Signor|Господин|господин|Κύριος|κύριος"
-_TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?(?: (?:Dr|Prof)\b\.?)*"
+_TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.?(?: (?:Dr|Prof)\b\.?)*+"
 # What people say before their own name.
 _CUE = (r"[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
         r"|[Mm]i chiamo|[Мм]еня зовут|[Μμ]ε λένε")

@@ -134,6 +134,13 @@ def test_names_people_give_themselves(spark):
     assert len(set(who.groups())) == 1 and who[1] != "May"
 
 
+def test_very_long_rows_of_titles(spark):
+    titles = "Dr" + " Dr" * 20_000
+    found = _replaced(spark, {1: titles, 2: "Dr Prof. Anna Keller said"})  # a made-up name
+    assert found[1] == titles
+    assert found[2].startswith("Dr Prof. ") and found[2].endswith(" said") and "Keller" not in found[2]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING, n_chars LONG")
     assert replace_personal_data(docs, "k").count() == 0
