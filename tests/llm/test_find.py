@@ -166,7 +166,7 @@ def test_licenses(spark, docs, rows):
     found = {r["doc_id"]: r for r in licenses.scan_licenses(
         spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")).collect()}
     places = {i: [tuple(p) for p in r["places"]] for i, r in found.items()}
-    assert places == {**{i: [] for i in texts}, 1: [(2, "mit"), (6, "mit"), (10, "mit")], 2: [(3, "apache-2")], 3: [(2, "cc-by-nc")]}
+    assert places == {**{i: [] for i in texts}, 1: [(1, "mit")], 2: [(3, "apache-2")], 3: [(2, "cc-by-nc")]}
     labels = {i: {d["label"] for d in r["detections"]} for i, r in found.items()}
     assert labels == {1: {"mit"}, 2: {"apache-2"}, 3: {"cc-by-nc"}, 4: {"gpl-3"}, 5: set(), 6: {"agpl-3"}, 7: {"gpl-3"},
                       8: set(), 9: set()}
@@ -175,6 +175,23 @@ def test_licenses(spark, docs, rows):
     assert as_rows(counted, "doc_id", "n_words") == sorted(((i, len(_words(t))) for i, t in rows), key=repr)
 
 
+def test_licence_phrases_equal_a_plain_count(spark):
+    # Made-up rows of the phrases' words, whole phrases and parts of them among others.
+    draw = np.random.default_rng(8)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    parts = [*phrases, "the MIT license", "Apache License", "CC BY", "under", "cc"]
+    texts = ["".join(w + draw.choice([" ", " ", " ", "-", ",\n", "_"]) for w in " ".join(draw.choice(parts, 5)).split())
+             for _ in range(200)]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"))
+
+    def places(words):
+        return sorted((k, label) for phrase, label in phrases.items() for k in range(len(words))
+                      if words[k:k + len(phrase.split())] == phrase.split())
+
+    wanted = {i: places(_words(text)) for i, text in enumerate(texts)}
+    assert {r["doc_id"]: [tuple(p) for p in r["places"]] for r in found.collect()} == wanted
+
+
 def test_every_signature_holds_its_keyword_and_a_hint():
     rules = signatures()
     assert len(rules) > 200
