@@ -34,15 +34,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     """
     def encode(batches):
         bpe, shard, skipped = load(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], np.uint32)
         for batch in small(batches):
-            found = [part for text in batch["text"] for part in (bpe.ids(text.as_py()), end)]
-            sizes = np.array([len(a) + 1 for a in found[::2]], np.int64)
-            ends = np.cumsum([0, *sizes])
-            values = np.concatenate([end[:0], *found]).view(np.int32)
+            ids = bpe.id_lists(batch["text"])
+            ends = ids.offsets.to_numpy().astype(np.int64)
+            values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+            ends += np.arange(len(ends))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sizes), shard, np.int32)), batch["doc_id"], pa.array(skipped + ends[:-1]),
-                 pa.array(sizes), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))],
+                [pa.array(np.full(batch.num_rows, shard, np.int32)), batch["doc_id"], pa.array(skipped + ends[:-1]),
+                 pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
                 ["shard", "doc_id", "skipped", "n_tokens", "ids"])
             skipped += int(ends[-1])
 

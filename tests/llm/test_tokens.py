@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.llm_rows import as_rows
 from hypothesis import given, settings
@@ -29,6 +30,22 @@ def test_ids_equal_the_librarys(tokenizer, library, text):
     assert coder.text(ids) == text
 
 
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.none() | st.text(st.one_of(
+    st.sampled_from(" \n\t\r'.!sdlre\x0b\x1c\x7f\x85\xa0 　’×÷  aA1²éßɏΩж東😀"), st.characters(codec="utf-8"))), max_size=8),
+    special=st.sampled_from(["", "<|endoftext|>"]), skip=st.integers(0, 2))
+def test_ids_of_columns_equal_the_librarys(tokenizer, library, texts, special, skip):
+    texts = [t and t + special * (i % 3 == 1) for i, t in enumerate(texts)]
+    found = bpe.load(tokenizer).id_lists(pa.array(texts, pa.string())[skip:])
+    assert found.to_pylist() == [_ids(library, t) for t in texts[skip:]]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(tokenizer):
+    coder = bpe.ByteBpe(tokenizer)
+    coder.id_lists(pa.array(["épa word, word. word!\nword word", None, "word word,"]))
+    assert {p.decode() for p in coder.pieces} == {"épa", " word", "word", ",", ".", "!", "\n"}
+
+
 @pytest.mark.parametrize("letters", ["ab", "the", "a", "01", "=-", "éa", "etaoinshrdlu"])
 def test_long_unsplit_text_is_joined_from_parts(tokenizer, library, letters):
     coder = bpe.ByteBpe(tokenizer, leaf_chars=16)
