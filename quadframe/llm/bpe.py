@@ -252,7 +252,9 @@ def encoded(text: Column, tokenizer: str) -> Column:
     """Token ids of a text column as an array of integers."""
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def ids(texts: pa.Array) -> pa.Array:
-        return load(tokenizer).id_lists(texts)
+        coder, none = load(tokenizer), pa.array([], pa.list_(pa.int32()))
+        parts = small([pa.record_batch([texts], ["text"])])
+        return pa.concat_arrays([none, *(coder.id_lists(part["text"]) for part in parts)])
 
     return ids(text)
 
