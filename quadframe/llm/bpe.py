@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 LEAF_CHARS = 16_384
-CACHED_WORDS, CACHED_CHARS = 800_000, 64
+CACHED_WORDS, CACHED_PIECES, CACHED_CHARS = 800_000, 500_000, 64
 
 # The split pattern of byte-level BPE, spelled out for texts of Latin letters
 # and printable ASCII; other texts go through the library's own splitter.
@@ -108,7 +108,7 @@ class _Pieces(dict):
     def __missing__(self, piece: bytes) -> bytes:
         ids = self.encode(piece.decode())
         if len(piece) <= CACHED_CHARS:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= CACHED_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
